@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["records", "predictions", "run_files", "search_folds", "models", "model_terms",
@@ -29,6 +30,8 @@ def _norm(v):
         return None
     if v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.ndarray):
+        return [_norm(x) for x in v.tolist()]
     if hasattr(v, "item") and not isinstance(v, (list, tuple, str, bytes)):
         try:
             return _norm(v.item())
