@@ -1,8 +1,9 @@
 """Where jobs write: a shared folder named by the session.
 
 Jobs write their tables under ``spark.screenspark.output.dir`` when set, else
-under the session's ``spark.checkpoint.dir``; on a cluster both name shared
-storage every executor can reach. Each run writes into a new folder of its own
+under the session's ``spark.checkpoint.dir``, else under its table warehouse
+(``spark.sql.warehouse.dir``); on a cluster all three name shared storage that
+every executor can reach. Each run writes into a new folder of its own
 (``<root>/<job>/<timestamp>-<random>``), so a rerun never mixes its rows with
 those of an earlier, possibly interrupted run, and nothing is ever deleted.
 """
@@ -16,10 +17,12 @@ from pyspark.sql import SparkSession
 
 OUTPUT_CONF = "spark.screenspark.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
 
 def output_root(spark: SparkSession) -> str:
-    root = spark.conf.get(OUTPUT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+    root = (spark.conf.get(OUTPUT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
+            or spark.conf.get(WAREHOUSE_CONF, None))
     if not root:
         raise RuntimeError(
             f"set {OUTPUT_CONF} or {CHECKPOINT_CONF} to a shared folder for job output")

@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
     builder = (SparkSession.builder.master("local[8]").appName("screenspark-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
