@@ -24,6 +24,11 @@ def fbeta(precision, recall, beta: float) -> Column:
     return F.when((p + r) != 0, (1 + b2) * p * r / den).otherwise(F.lit(0.0))
 
 
+# polynomial coefficients of the published erfc fit, in order
+ERFC_COEFFS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+               0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+
+
 def erfc(x) -> Column:
     """Complementary error function for x >= 0.
 
@@ -33,14 +38,20 @@ def erfc(x) -> Column:
     """
     z = F.abs(_col(x))
     t = 1.0 / (1.0 + 0.5 * z)
-    # polynomial coefficients of the published fit, in order
-    coeffs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-              0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
-    poly = F.lit(coeffs[-1])
-    for c in reversed(coeffs[:-1]):
+    poly = F.lit(ERFC_COEFFS[-1])
+    for c in reversed(ERFC_COEFFS[:-1]):
         poly = c + t * poly
     return t * F.exp(-z * z + poly)
 
 
+def erfc_sql(x: str) -> str:
+    """The same fit as a SQL expression over the SQL expression ``x``."""
+    t = f"(1.0 / (1.0 + 0.5 * abs({x})))"
+    poly = repr(ERFC_COEFFS[-1])
+    for c in reversed(ERFC_COEFFS[:-1]):
+        poly = f"({c!r} + {t} * {poly})"
+    return f"({t} * exp(-abs({x}) * abs({x}) + {poly}))"
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
