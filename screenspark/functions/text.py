@@ -57,26 +57,22 @@ def tokens(c) -> Column:
 def ngrams(tok, n_min: int = 1, n_max: int = 1) -> Column:
     """All word n-grams with n_min <= n <= n_max, joined by one space.
 
-    Built from slices of the token array, so short texts give no partial
-    n-grams and no array has to be rebuilt per n.
+    Each n-gram array zips the (n-1)-gram array with the tokens shifted by
+    n-1; positions past the end pair with null and are dropped, so short
+    texts give no partial n-grams. No lambda refers to the token array
+    itself, so it is computed once per record rather than once per token.
     """
     tok = _c(tok)
-    parts = []
-    for n in range(n_min, n_max + 1):
-        if n == 1:
-            parts.append(tok)
-            continue
-        grams = F.transform(tok, _gram_at(tok, n))
-        parts.append(F.filter(grams, lambda g: g.isNotNull()))
+    parts, prev = [], tok
+    for n in range(1, n_max + 1):
+        if n > 1:
+            shifted = F.slice(tok, n, F.size(tok))
+            prev = F.zip_with(prev, shifted, lambda x, y: F.concat(x, F.lit(" "), y))
+        if n >= n_min:
+            parts.append(tok if n == 1 else F.filter(prev, lambda g: g.isNotNull()))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
-def _gram_at(tok: Column, n: int):
-    def gram(t, i):
-        return F.when(i + n <= F.size(tok), F.array_join(F.slice(tok, i + 1, n), " "))
-    return gram
-
-
 def remove_stop_words(tok, stop_words) -> Column:
     """Drop stop words before n-grams are formed (so n-grams span them)."""
     if not stop_words:
