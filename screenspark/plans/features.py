@@ -153,6 +153,7 @@ _TFIDF = _VOCAB + """,
 raw AS (SELECT fc.record_id, fc.term, (1 + ln(fc.count)) * v.idf AS raw FROM fc JOIN vocab v USING (term)),
 tfidf AS (SELECT record_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY record_id)) AS value FROM raw)"""
 
+TFIDF_CTES = _TFIDF
 TFIDF_SQL = _TFIDF + "\nSELECT * FROM tfidf WHERE value > 0"
 
 _TAGS = """
