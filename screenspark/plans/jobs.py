@@ -283,3 +283,49 @@ def model_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
         run_experiment(docs, split, f"{folder}/validate_{name}", "cnb", text, chosen["alpha"], chosen["norm"])
     return ranked.select("config_id", "settings", "mean_test_f1", "mean_test_recall",
                          "mean_test_precision", "rank", "best", "high_recall")
+
+
+# Reference SQL (DuckDB dialect).
+
+HOLDOUT_EVAL_SQL = """
+WITH p AS (SELECT DISTINCT run_id, record_id, true_label, predicted_label, probability, high_recall_pred
+           FROM predictions
+           WHERE split = 'test' AND true_label IS NOT NULL AND probability IS NOT NULL),
+c AS (SELECT run_id, count(*) AS rows,
+             count(*) FILTER (WHERE true_label AND predicted_label) AS b_tp,
+             count(*) FILTER (WHERE NOT true_label AND predicted_label) AS b_fp,
+             count(*) FILTER (WHERE NOT true_label AND NOT predicted_label) AS b_tn,
+             count(*) FILTER (WHERE true_label AND NOT predicted_label) AS b_fn,
+             count(*) FILTER (WHERE true_label AND high_recall_pred = 1) AS h_tp,
+             count(*) FILTER (WHERE NOT true_label AND high_recall_pred = 1) AS h_fp,
+             count(*) FILTER (WHERE NOT true_label AND high_recall_pred <> 1) AS h_tn,
+             count(*) FILTER (WHERE true_label AND high_recall_pred <> 1) AS h_fn,
+             count(high_recall_pred) AS h_known
+      FROM p GROUP BY run_id),
+modes AS (SELECT run_id, 'balanced' AS mode, rows, b_tp AS tp, b_fp AS fp, b_tn AS tn, b_fn AS fn FROM c
+          UNION ALL
+          SELECT run_id, 'high_recall', rows, h_tp, h_fp, h_tn, h_fn FROM c WHERE h_known > 0),
+m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0 END AS recall FROM modes),
+tot AS (SELECT run_id, count(*) FILTER (WHERE true_label) AS P, count(*) FILTER (WHERE NOT true_label) AS Q
+        FROM p GROUP BY run_id),
+ps AS (SELECT run_id, probability AS threshold, count(*) FILTER (WHERE true_label) AS pos,
+              count(*) FILTER (WHERE NOT true_label) AS neg FROM p GROUP BY run_id, probability),
+pts AS (SELECT ps.run_id, threshold, pos, neg, P, Q, P + Q AS n,
+               sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
+        FROM ps JOIN tot USING (run_id)
+        WINDOW w AS (PARTITION BY ps.run_id ORDER BY threshold DESC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+areas AS (SELECT run_id,
+                 CASE WHEN max(P) > 0 AND max(Q) > 0
+                      THEN sum(neg * (tp + tp - pos) / 2.0) / (max(P) * max(Q)) END AS roc_auc,
+                 coalesce(greatest(max(CASE WHEN P > 0 AND tp::DOUBLE / P >= 0.95
+                                            THEN (n - tp - fp)::DOUBLE / n - (1 - tp::DOUBLE / P) END), 0), 0)
+                   AS wss
+          FROM pts GROUP BY run_id)
+SELECT m.run_id, mode, rows, tp AS true_positives, fp AS false_positives, tn AS true_negatives,
+       fn AS false_negatives, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
+       CASE WHEN precision + recall > 0 THEN 5 * precision * recall / (4 * precision + recall) ELSE 0 END AS f2,
+       roc_auc, wss
+FROM m JOIN areas USING (run_id)"""
