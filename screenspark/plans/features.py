@@ -93,7 +93,7 @@ def feature_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @pandas_udf(T.StringType())
-def _stem_texts(texts):
+def stem_texts(texts):
     from screenspark.functions.stemmer import stem_text
     return texts.map(stem_text)
 
@@ -101,7 +101,7 @@ def _stem_texts(texts):
 def corpus_stem(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whitespace token of the cleaned combined text replaced by its Snowball stem."""
     docs = clean_docs(load_records(spark, data_dir))
-    return docs.select("record_id", _stem_texts("text").alias("normalized_text"))
+    return docs.select("record_id", stem_texts("text").alias("normalized_text"))
 
 
 def lemmatize(docs: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -329,3 +329,57 @@ SELECT m.run_id, mode, rows, tp AS true_positives, fp AS false_positives, tn AS
        CASE WHEN precision + recall > 0 THEN 5 * precision * recall / (4 * precision + recall) ELSE 0 END AS f2,
        roc_auc, wss
 FROM m JOIN areas USING (run_id)"""
+
+
+# -- ablation over variants ---------------------------------------------------
+
+ABLATION_MODELS = ("cnb", "cosine")
+ABLATION_NORMALIZATIONS = ("none", "stemming", "lemmatization")
+ABLATION_NGRAMS = (1, 2, 3)
+
+
+def normalized_docs(docs: DataFrame, normalization: str, lexicon: DataFrame | None = None) -> DataFrame:
+    """docs with text replaced by its stemmed or lemmatized form."""
+    from screenspark.plans import features as pf
+    if normalization == "none":
+        return docs
+    if normalization == "stemming":
+        norm = docs.select("record_id", pf.stem_texts("text").alias("normalized_text"))
+    elif normalization == "lemmatization":
+        norm = pf.lemmatize(docs.select("record_id", "text"), lexicon)
+    else:
+        raise ValueError(f"unknown normalization: {normalization}")
+    return docs.drop("text").join(norm.withColumnRenamed("normalized_text", "text"), "record_id")
+
+
+def ablation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model x normalization x n-gram variant on one shared split; validation metrics.
+
+    The split is drawn once and n-grams are counted once per normalization at
+    the widest range; each variant filters them to its own range.
+    """
+    from screenspark.plans.common import read_table
+    docs = prepared_labelled(spark, data_dir)
+    folder = new_run_folder(spark, "ablation_matrix")
+    sp.stratified_split(docs.select("record_id", "relevant"), SEED).write.parquet(f"{folder}/split")
+    split = spark.read.parquet(f"{folder}/split")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    out = None
+    for normalization in ABLATION_NORMALIZATIONS:
+        nd = normalized_docs(docs, normalization, lexicon)
+        split_counts(nd, max(ABLATION_NGRAMS)).write.parquet(f"{folder}/counts_{normalization}")
+        counts = spark.read.parquet(f"{folder}/counts_{normalization}")
+        for model in ABLATION_MODELS:
+            for n in ABLATION_NGRAMS:
+                text = tu.TextSetting(min_df=3, max_df=0.9, max_features=10_000, ngram_max=n)
+                name = f"{model}_{normalization}_{n}"
+                res = run_experiment(nd, split, f"{folder}/{name}", model, text, counts=counts)
+                row = res.filter(F.col("mode") == "balanced").select(
+                    F.lit(model).alias("model"), F.lit(normalization).alias("normalization"),
+                    F.lit(n).alias("ngram_max"), "true_positives", "false_positives", "true_negatives",
+                    "false_negatives", "f1", "recall", "roc_auc", "wss")
+                out = row if out is None else out.unionByName(row)
+    rows = F.col("true_positives") + F.col("false_positives") + F.col("true_negatives") + F.col("false_negatives")
+    return out.select("model", "normalization", "ngram_max", rows.alias("rows"),
+                      (F.col("true_positives") + F.col("false_negatives")).alias("positives"),
+                      "true_positives", "false_positives", "f1", "recall", "roc_auc", "wss")
