@@ -383,3 +383,92 @@ def ablation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("model", "normalization", "ngram_max", rows.alias("rows"),
                       (F.col("true_positives") + F.col("false_negatives")).alias("positives"),
                       "true_positives", "false_positives", "f1", "recall", "roc_auc", "wss")
+
+
+# -- stage-two search: normalization and SMOTE inside every fold -------------
+
+SMOTE_SEARCH_NORMALIZATIONS = ("stemming", "lemmatization")
+SMOTE_SEARCH_TEXT = tu.TextSetting(min_df=3, max_df=0.9, max_features=10_000, ngram_max=2)
+SMOTE_SEARCH_NB = [tu.NbSetting(alpha=a, norm=z) for a in (0.1, 1.0) for z in (False, True)]
+
+
+def _fold_fit_with_smote(counts: DataFrame, labels: DataFrame, train_ids: DataFrame, test_ids: DataFrame,
+                         text: tu.TextSetting, settings, fold: int, folder: str) -> DataFrame:
+    """Fit on one fold's training rows oversampled by SMOTE; margins of its held-out rows."""
+    from screenspark.operators import sampling as sa
+    n_train = train_ids.count()
+    train_counts = counts.join(train_ids, "record_id", "left_semi")
+    vocab = fe.fit_vocabulary(train_counts, n_train, text.min_df, text.max_df, text.max_features)
+    spark = counts.sparkSession
+    fe.tfidf(counts, vocab, text.max_features).write.parquet(f"{folder}/features")
+    feats = spark.read.parquet(f"{folder}/features")
+    train_feats = feats.join(train_ids, "record_id", "left_semi")
+    train_labels = labels.join(train_ids, "record_id", "left_semi")
+    sa.smote(train_feats, train_labels).write.parquet(f"{folder}/synthetic")
+    synth = spark.read.parquet(f"{folder}/synthetic")
+    minority = synth.select(F.col("parent_id").alias("record_id")).limit(1).join(labels, "record_id")
+    # synthetic rows get negative ids, so they never meet a record id
+    new_feats = synth.select((-1 - F.col("synthetic_id")).alias("record_id"), "term", "value")
+    new_labels = synth.select((-1 - F.col("synthetic_id")).alias("record_id")).distinct().crossJoin(
+        F.broadcast(minority.select("relevant")))
+    all_feats = train_feats.select("record_id", "term", "value").unionByName(new_feats)
+    all_labels = train_labels.unionByName(new_labels)
+    test = labels.join(test_ids, "record_id", "left_semi")
+    out = None
+    for i, s in enumerate(settings):
+        w = mo.complement_nb(all_feats, all_labels, key=("term",), alpha=s.alpha, norm=s.norm)
+        scored = score_rows(feats, w, test, "cnb", text.max_features).select(
+            F.lit(fold).alias("fold"), F.lit(i).alias("mcfg"), "record_id", "relevant", "margin")
+        out = scored if out is None else out.unionByName(scored)
+    return out
+
+
+def smote_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Cross-validated naive Bayes settings with stemmed or lemmatized text and SMOTE in every fold.
+
+    SMOTE runs on each fold's training rows only, after that fold's own
+    vocabulary is fitted, so no held-out row shapes a synthetic row.
+    """
+    from screenspark.plans.common import read_table
+    docs = prepared_labelled(spark, data_dir)
+    split = sp.stratified_split(docs.select("record_id", "relevant"), SEED)
+    folder = new_run_folder(spark, "smote_search")
+    split.write.parquet(f"{folder}/split")
+    train = docs.join(spark.read.parquet(f"{folder}/split").filter(F.col("split") == "train"),
+                      "record_id", "left_semi")
+    folds = _folds(train, k)
+    folds.write.parquet(f"{folder}/folds")
+    folds = spark.read.parquet(f"{folder}/folds")
+    train.write.parquet(f"{folder}/train")
+    train = spark.read.parquet(f"{folder}/train")
+    labels = train.select("record_id", "relevant")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    for normalization in SMOTE_SEARCH_NORMALIZATIONS:
+        nd = normalized_docs(train, normalization, lexicon)
+        split_counts(nd, SMOTE_SEARCH_TEXT.ngram_max).write.parquet(f"{folder}/counts_{normalization}")
+        counts = spark.read.parquet(f"{folder}/counts_{normalization}")
+        for f in range(k):
+            tr = folds.filter(F.col("fold") != f).select("record_id")
+            te = folds.filter(F.col("fold") == f).select("record_id")
+            scored = _fold_fit_with_smote(counts, labels, tr, te, SMOTE_SEARCH_TEXT, SMOTE_SEARCH_NB, f,
+                                          f"{folder}/work/{normalization}/{f}")
+            scored.withColumn("normalization", F.lit(normalization)).write.parquet(
+                f"{folder}/scores/normalization={normalization}/fold={f}")
+    scores = spark.read.parquet(f"{folder}/scores")
+    y, d = F.col("relevant"), F.col("margin") > 0
+    per_fold = scores.groupBy("normalization", "mcfg", "fold").agg(
+        F.count_if(y & d).alias("tp"), F.count_if(~y & d).alias("fp"), F.count_if(y & ~d).alias("fn"))
+    per_fold = per_fold.select("normalization", "mcfg", "fold",
+                               ratio(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
+                               ratio(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"))
+    per_fold = per_fold.withColumn("f1", fbeta("precision", "recall", 1.0))
+    summary = per_fold.groupBy("normalization", "mcfg").agg(
+        F.avg("f1").alias("mean_test_f1"), F.avg("recall").alias("mean_test_recall"),
+        F.avg("precision").alias("mean_test_precision"))
+    grid = spark.createDataFrame(
+        [(n, i, ni * len(SMOTE_SEARCH_NB) + i + 1, s.alpha, s.norm)
+         for ni, n in enumerate(SMOTE_SEARCH_NORMALIZATIONS) for i, s in enumerate(SMOTE_SEARCH_NB)],
+        "normalization string, mcfg int, config_id long, alpha double, norm boolean")
+    ranked = tu.rank_configs(grid.join(summary, ["normalization", "mcfg"], "left"), TARGET)
+    return ranked.select("config_id", "normalization", "alpha", "norm", "mean_test_f1", "mean_test_recall",
+                         "mean_test_precision", "rank", "best")
