@@ -176,8 +176,9 @@ def _rerank_inputs(spark, data_dir, first, second):
     if first is None or second is None:
         first, second = default_rerank_runs(spark, data_dir)
     scored = scored_predictions(spark, data_dir)
-    a = scored.filter(F.col("run_id") == first).select("record_id", "probability", "true_label")
-    b = scored.filter(F.col("run_id") == second).select("record_id", "probability")
+    # two runs' rows, read by several branches of the plan: kept in memory once
+    a = scored.filter(F.col("run_id") == first).select("record_id", "probability", "true_label").cache()
+    b = scored.filter(F.col("run_id") == second).select("record_id", "probability").cache()
     return a, b
 
 
@@ -194,7 +195,7 @@ def rerank_study(spark: SparkSession, data_dir: str, first: int | None = None,
     a, b = _rerank_inputs(spark, data_dir, first, second)
     order = ev.cascade_rerank(a, b).select(
         F.lit(0).alias("g"), "record_id", F.col("new_rank").alias("rank"),
-        F.col("true_label").cast("int").alias("pos"), F.col("second_score"))
+        F.col("true_label").cast("int").alias("pos"), F.col("second_score")).cache()
     # cumulative positives along the new order; the order is a total rank 1..N
     ranks = ev.running_totals(order, ["g"], "rank", ["pos"], descending=False)
     sizes = order.groupBy("g").agg(F.count(F.lit(1)).alias("N"), F.sum("pos").alias("P"))
