@@ -35,6 +35,14 @@ def small_side(df: DataFrame, known_max: int | None = None, limit: int = BROADCA
     return F.broadcast(df) if n <= limit else df
 
 
+def with_totals(df: DataFrame, totals: DataFrame, group: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """Attach per-group totals; without groups the one total row is read and added as literals."""
+    if group:
+        return df.join(totals, list(group), how)
+    row = totals.first()
+    return df.select("*", *[F.lit(row[c] if row is not None else None).alias(c) for c in totals.columns])
+
+
 def complement_nb(features: DataFrame, labels: DataFrame, key: Sequence[str] = ("feature",),
                   group: Sequence[str] = (), alpha: float = 1.0, norm: bool = False,
                   label: str = "relevant") -> DataFrame:
@@ -53,14 +61,14 @@ def complement_nb(features: DataFrame, labels: DataFrame, key: Sequence[str] = (
     s = (sums.withColumn("s_true", F.col("neg_sum") + alpha)
              .withColumn("s_false", F.col("pos_sum") + alpha))
     totals = s.groupBy(*g).agg(F.sum("s_true").alias("t_true"), F.sum("s_false").alias("t_false"))
-    logged = (s.join(totals, g, "inner") if g else s.crossJoin(F.broadcast(totals)))
+    logged = with_totals(s, totals, g)
     logged = (logged.withColumn("l_true", F.log(F.col("s_true") / F.col("t_true")))
                     .withColumn("l_false", F.log(F.col("s_false") / F.col("t_false"))))
     if norm:
-        from pyspark.sql import Window
-        w = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
-        w_true = F.col("l_true") / F.sum("l_true").over(w)
-        w_false = F.col("l_false") / F.sum("l_false").over(w)
+        sums_l = logged.groupBy(*g).agg(F.sum("l_true").alias("sl_true"), F.sum("l_false").alias("sl_false"))
+        logged = with_totals(logged, sums_l, g)
+        w_true = F.col("l_true") / F.col("sl_true")
+        w_false = F.col("l_false") / F.col("sl_false")
     else:
         w_true, w_false = -F.col("l_true"), -F.col("l_false")
     return logged.select(*g, *k, (w_true - w_false).alias("coefficient"))
@@ -73,7 +81,7 @@ def centroid(features: DataFrame, labels: DataFrame, key: Sequence[str] = ("feat
     pos = labels.filter(F.col(label)).select("record_id", *g)
     n_pos = pos.groupBy(*g).agg(F.count(F.lit(1)).alias("n_pos"))
     sums = features.join(pos, ["record_id", *g]).groupBy(*g, *k).agg(F.sum("value").alias("s"))
-    joined = sums.join(n_pos, g, "inner") if g else sums.crossJoin(F.broadcast(n_pos))
+    joined = with_totals(sums, n_pos, g)
     return joined.select(*g, *k, (F.col("s") / F.col("n_pos")).alias("coefficient"))
 
 
@@ -90,7 +98,7 @@ def dot_scores(features: DataFrame, weights: DataFrame, key: Sequence[str] = ("f
         F.sum(F.col("value") * F.coalesce(F.col("coefficient"), F.lit(0.0))).alias("dot"),
         F.sum(F.col("value") * F.col("value")).alias("x2"))
     w2 = weights.groupBy(*g).agg(F.sum(F.col("coefficient") * F.col("coefficient")).alias("w2"))
-    return per.join(w2, g, "left") if g else per.crossJoin(F.broadcast(w2))
+    return with_totals(per, w2, g, "left")
 
 
 def cosine(dot, x2, w2):

@@ -128,7 +128,7 @@ def score_rows(feats: DataFrame, weights: DataFrame, rows: DataFrame, kind: str,
     dot = F.coalesce(F.col("dot"), F.lit(0.0))
     if kind == "cosine":
         w2 = weights.agg(F.sum(F.col("coefficient") * F.col("coefficient")).alias("w2_all"))
-        out = out.crossJoin(F.broadcast(w2))
+        out = mo.with_totals(out, w2)
         score = mo.cosine(dot, F.coalesce("x2", F.lit(0.0)), F.col("w2_all"))
         return out.select("record_id", "relevant", dot.alias("margin"), score.alias("score"),
                           (score >= threshold).alias("decision"))
@@ -406,11 +406,12 @@ def _fold_fit_with_smote(counts: DataFrame, labels: DataFrame, train_ids: DataFr
     train_labels = labels.join(train_ids, "record_id", "left_semi")
     sa.smote(train_feats, train_labels).write.parquet(f"{folder}/synthetic")
     synth = spark.read.parquet(f"{folder}/synthetic")
-    minority = synth.select(F.col("parent_id").alias("record_id")).limit(1).join(labels, "record_id")
+    sizes = {r["relevant"]: r["n"] for r in train_labels.groupBy("relevant").agg(F.count(F.lit(1)).alias("n")).collect()}
+    minority = min(sizes, key=lambda c: (sizes[c], c)) if sizes else True
     # synthetic rows get negative ids, so they never meet a record id
     new_feats = synth.select((-1 - F.col("synthetic_id")).alias("record_id"), "term", "value")
-    new_labels = synth.select((-1 - F.col("synthetic_id")).alias("record_id")).distinct().crossJoin(
-        F.broadcast(minority.select("relevant")))
+    new_labels = synth.select((-1 - F.col("synthetic_id")).alias("record_id")).distinct().select(
+        "record_id", F.lit(minority).alias("relevant"))
     all_feats = train_feats.select("record_id", "term", "value").unionByName(new_feats)
     all_labels = train_labels.unionByName(new_labels)
     test = labels.join(test_ids, "record_id", "left_semi")
