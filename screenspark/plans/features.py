@@ -6,6 +6,7 @@ learnt on them and applied to the records a query asks for.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,8 @@ def fitted_vocabulary(records: DataFrame, min_df=MIN_DF, max_df=MAX_DF, max_feat
                       n_max: int = NGRAM_MAX) -> tuple[DataFrame, DataFrame]:
     """The vocabulary learnt on the fit records, and the fit records' n-gram counts."""
     fit = raw_docs(records).filter(F.col("relevant").isNotNull())
-    counts = fe.ngram_counts(fit, n_max=n_max)
+    # counted once, read by the vocabulary, the features and the models built on them
+    counts = fe.ngram_counts(fit, n_max=n_max).persist(StorageLevel.MEMORY_AND_DISK)
     n_docs = fit.count()
     return fe.fit_vocabulary(counts, n_docs, min_df, max_df, max_features), counts
 
