@@ -26,6 +26,7 @@ from screenspark.llm.words import column, slices
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 CELLS = 1 << 16
+DECODED_IDS = 1 << 19
 _NONE = np.iinfo(np.int64).max
 
 
@@ -170,17 +171,22 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], ids_col: str = "ids",
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         starts, table = np.cumsum(lengths) - lengths, np.frombuffer(b"".join(tokens), np.uint8)
         for batch in batches:
-            listed = column(batch, ids_col).fill_null([])
-            ids = listed.flatten().to_numpy()
-            if len(ids) and not lengths[ids].all():
-                raise ValueError("an id has no token in the ranks")
-            upto = np.concatenate([[0], np.cumsum(lengths[ids])])
-            ends = np.concatenate([[0], np.cumsum(listed.value_lengths().to_numpy())])
-            data = gathered(table, starts[ids], lengths[ids])
-            binary = pa.Array.from_buffers(pa.large_binary(), len(batch), [
-                None, pa.py_buffer(upto[ends].astype(np.int64)), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays(
-                [column(batch, c) for c in kept] + [binary.cast(pa.binary())], [*kept, bytes_col])
+            sizes = column(batch, ids_col).value_lengths().fill_null(0).to_numpy()
+            upto = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+            first = 0
+            while first < len(batch):
+                end = max(first + 1, int(np.searchsorted(upto, upto[first] + DECODED_IDS, "right")) - 1)
+                rows = batch.slice(first, end - first)
+                ids = column(rows, ids_col).flatten().to_numpy()
+                if len(ids) and not lengths[ids].all():
+                    raise ValueError("an id has no token in the ranks")
+                ends = np.concatenate([[0], np.cumsum(lengths[ids])])[upto[first:end + 1] - upto[first]]
+                data = gathered(table, starts[ids], lengths[ids])
+                decoded = pa.Array.from_buffers(pa.large_binary(), end - first, [
+                    None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays(
+                    [column(rows, c) for c in kept] + [decoded.cast(pa.binary())], [*kept, bytes_col])
+                first = end
 
     return encoded.drop(bytes_col).mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ import numpy as np
 
 from screenspark.llm.words import run_keys
 
-MEMO_PIECES = 1 << 22
+MEMO_PIECES = 1 << 20
 _BLANK = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 

@@ -17,6 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from screenspark.session import cut_lineage
+
 WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
 #: At most this many languages have a reference of their own.
@@ -94,10 +96,10 @@ def references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
     """Mean histograms of the languages that at least one document in MIN_SHARE has, and of all (null)."""
     shares = with_histograms(docs.select(F.col(lang_col).alias("_lang"), text_col), text_col).where(
         F.length(text_col) > 0)
-    sums = shares.groupBy("_lang").agg(
+    sums = cut_lineage(shares.groupBy("_lang").agg(
         F.count("*").alias("n"),
         *[F.sum(F.col("_classes")[i]).alias(f"c{i}") for i in range(6)],
-        *[F.sum(F.col("_common")[i]).alias(f"w{i}") for i in range(len(WORDS) + 1)])
+        *[F.sum(F.col("_common")[i]).alias(f"w{i}") for i in range(len(WORDS) + 1)]))
     total = sums.agg(F.lit(None).cast("string").alias("_lang"), *[F.sum(c).alias(c) for c in sums.columns[1:]])
     n = total.head()["n"] or 0
     rows = sums.where(F.col("_lang").isNotNull() & (F.col("n") * MIN_SHARE >= n)).unionByName(total).select(
