@@ -15,7 +15,7 @@ from screenspark.llm.line_dedup import without_boilerplate
 from screenspark.llm.near_dups import near_duplicates
 from screenspark.llm.packing import pack
 from screenspark.llm.quality_model import fit, score
-from screenspark.llm.quality_rules import judged, references
+from screenspark.llm.quality_rules import judged, only_kept, references
 from screenspark.session import new_run_folder
 
 
@@ -27,7 +27,7 @@ def classified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def by_the_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that break no quality rule."""
-    return judged(docs, references(docs)).where("kept").select(docs.columns)
+    return only_kept(judged(docs, references(docs))).select(docs.columns)
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -135,6 +135,13 @@ def judged(docs: DataFrame, usual: DataFrame, lang_col: str = "lang", text_col:
     return found.withColumn("kept", ~reduce(lambda a, b: a | b, rules)).select(*docs.drop(*added).columns, *added)
 
 
+def only_kept(verdicts: DataFrame) -> DataFrame:
+    """Rows that judged() keeps. Spark would push a plain filter below all the expressions that kept
+    is made of and copy them into it again and again, so rows are dropped by exploding an empty array."""
+    one = F.when(F.col("kept"), F.array(F.lit(1)))
+    return verdicts.select("*", F.explode(one).alias("_one")).drop("_one")
+
+
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the rules to every document."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "lang", "text")
