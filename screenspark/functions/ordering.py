@@ -1,12 +1,11 @@
 """Running totals and ranks over an ordered key, without one task per group.
 
 A plain ``Window.partitionBy(run_id).orderBy(score)`` sends every row of a
-run to one task; one run may hold a third of all rows. Here each group is cut
-into score ranges at approximate quantiles (one small aggregate), the running
-sum is taken inside each (group, range) piece, and the totals of the earlier
-pieces are added back from a table with one row per piece. Rows with the same
-value of the leading order column always fall into the same piece, so ties
-move together exactly as in a single window.
+run to one task; one run may hold a third of all rows. Here all rows are dealt
+by range over (group, order, ties), so a large group spreads over many tasks,
+rows that tie on the leading column included. Each row's range is stored
+with it before anything reads it: the running sums inside the ranges and the
+totals of earlier ranges can't disagree, even when a task runs again.
 """
 
 from __future__ import annotations
@@ -16,9 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges per group. A group's rows are split across this many tasks at most;
-# pieces of small groups are simply small.
-DEFAULT_PIECES = 16
+from screenspark.session import cut_lineage
+
+
+def dealt_by_range(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """df cut into ranges of this order and stored, each row with the number of its range, _piece."""
+    return cut_lineage(df.repartitionByRange(*order).withColumn("_piece", F.spark_partition_id()))
 
 
 def running_totals(
@@ -28,7 +30,6 @@ def running_totals(
     sum_cols: Sequence[str],
     descending: bool = True,
     tie_cols: Sequence[str] = (),
-    pieces: int = DEFAULT_PIECES,
     prefix: str = "cum_",
 ) -> DataFrame:
     """Add inclusive running sums ``cum_<c>`` for each c in sum_cols.
@@ -39,45 +40,22 @@ def running_totals(
     ordering must be total within a group.
     """
     group_cols = list(group_cols)
-    added_key = not group_cols
-    if added_key:
-        df = df.withColumn("_all", F.lit(0))
-        group_cols = ["_all"]
-    piece_col, lo_col = "_piece", "_bounds"
-    fractions = [i / pieces for i in range(1, pieces)]
-    if fractions:
-        # one row per group: the approximate quantiles cutting it into pieces
-        bounds = df.groupBy(*group_cols).agg(
-            F.percentile_approx(order_col, fractions, 10000).alias(lo_col))
-        keyed = df.join(bounds, group_cols, "left").withColumn(
-            piece_col,
-            F.size(F.filter(F.col(lo_col), lambda b: b < F.col(order_col)))).drop(lo_col)
-    else:
-        keyed = df.withColumn(piece_col, F.lit(0))
+    order = [F.col(order_col).desc() if descending else F.col(order_col).asc(),
+             *[F.col(c).asc() for c in tie_cols]]
+    dealt = dealt_by_range(df, [*[F.col(c).asc() for c in group_cols], *order])
 
-    order_expr = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    piece_order = F.col(piece_col).desc() if descending else F.col(piece_col).asc()
-    inner = Window.partitionBy(*group_cols, piece_col).orderBy(
-        order_expr, *[F.col(c).asc() for c in tie_cols]).rowsBetween(
+    keys = [*group_cols, "_piece"]
+    inner = Window.partitionBy(*keys).orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = keyed
-    for c in sum_cols:
-        local = local.withColumn(f"_loc_{c}", F.sum(c).over(inner))
-
-    totals = keyed.groupBy(*group_cols, piece_col).agg(
-        *[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
-    before = Window.partitionBy(*group_cols).orderBy(piece_order).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group_cols, piece_col,
-        *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
-          for c in sum_cols])
-    out = local.join(offsets, [*group_cols, piece_col], "inner")
-    for c in sum_cols:
-        out = out.withColumn(f"{prefix}{c}", F.col(f"_loc_{c}") + F.col(f"_off_{c}"))
-    out = out.drop(piece_col, *[f"_loc_{c}" for c in sum_cols],
-                   *[f"_off_{c}" for c in sum_cols])
-    return out.drop("_all") if added_key else out
+    totals = dealt.groupBy(*keys).agg(*[F.sum(c).alias(f"_tot_{c}") for c in sum_cols])
+    # one row per group and range
+    before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*[F.col(c).alias(f"_k_{c}") for c in keys], *[
+        F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in keys]
+    local = dealt.withColumns({f"_loc_{c}": F.sum(c).over(inner) for c in sum_cols})
+    return local.join(offsets, same, "inner").select(
+        *df.columns, *[(F.col(f"_loc_{c}") + F.col(f"_off_{c}")).alias(f"{prefix}{c}") for c in sum_cols])
 
 
 def ranked(
@@ -88,13 +66,12 @@ def ranked(
     descending: bool = True,
     rank_col: str = "rank",
     extra_sums: Sequence[str] = (),
-    pieces: int = DEFAULT_PIECES,
 ) -> DataFrame:
     """Add a 1-based row rank per group (order_col, then tie_col ascending),
     plus running sums ``cum_<c>`` of extra_sums along the same order."""
     one = "_one"
     out = running_totals(
         df.withColumn(one, F.lit(1)), group_cols, order_col, [one, *extra_sums],
-        descending=descending, tie_cols=[tie_col], pieces=pieces)
+        descending=descending, tie_cols=[tie_col])
     return out.withColumnRenamed(f"cum_{one}", rank_col).drop(one)
 

@@ -10,6 +10,8 @@ records times pairs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,9 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from screenspark.functions.metrics import erfc
+from screenspark.session import cut_lineage
 
-# the pairwise matrices are runs x runs; this bounds their size
-MAX_RUNS = 2000
+# runs on each side of a tile of the runs-by-runs matrices
+TILE_RUNS = 1024
 CATEGORIES = ["TP", "FP", "TN", "FN"]
 
 
@@ -36,8 +39,6 @@ def common_records(labelled: DataFrame, runs: DataFrame) -> tuple[DataFrame, int
     """Rows of the given runs on the records every one of them scored, and the run count."""
     rows = labelled.join(F.broadcast(runs.select("run_id")), "run_id", "left_semi")
     n_runs = runs.count()
-    if n_runs > MAX_RUNS:
-        raise ValueError(f"{n_runs} runs to compare; at most {MAX_RUNS} are supported")
     full = (rows.groupBy("record_id").agg(F.count(F.lit(1)).alias("n"))
             .filter(F.col("n") == n_runs).select("record_id"))
     return rows.join(full, "record_id", "left_semi"), n_runs
@@ -88,30 +89,30 @@ _GRAM_SCHEMA = T.StructType([T.StructField(n, T.LongType()) for n in
                              ["a", "b", "right_right", "right_seen", "seen_seen"]])
 
 
-def _gram_blocks(n: int):
+def _gram_blocks(first_a: int, first_b: int, width: int):
+    """Partial counts for runs first_a.. against runs first_b.., width of each."""
     def run(batches):
-        rr = np.zeros((n, n), dtype=np.int64)
-        rs = np.zeros((n, n), dtype=np.int64)
-        ss = np.zeros((n, n), dtype=np.int64)
+        rr, rs, ss = (np.zeros((width, width)) for _ in range(3))  # float products are exact below 2 ** 53
         for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = _dense(pdf["seen"], n)
-            right = _dense(pdf["right"], n)
-            rr += right.T @ right
-            rs += right.T @ seen
-            ss += seen.T @ seen
+            seen_a, right_a = (_dense(pdf[c], first_a, width) for c in ("seen", "right"))
+            seen_b, right_b = (_dense(pdf[c], first_b, width) for c in ("seen", "right"))
+            rr += right_a.T @ right_b
+            rs += right_a.T @ seen_b
+            ss += seen_a.T @ seen_b
         a, b = np.nonzero(ss)
-        yield pd.DataFrame({"a": a, "b": b, "right_right": rr[a, b], "right_seen": rs[a, b],
-                            "seen_seen": ss[a, b]})
+        yield pd.DataFrame({"a": a + first_a, "b": b + first_b, "right_right": rr[a, b].astype(np.int64),
+                            "right_seen": rs[a, b].astype(np.int64), "seen_seen": ss[a, b].astype(np.int64)})
     return run
 
 
-def _dense(lists: pd.Series, n: int) -> np.ndarray:
+def _dense(lists: pd.Series, first: int, width: int) -> np.ndarray:
+    """A row per record, with a 1 for each of the runs first.. that its list names."""
+    out = np.zeros((len(lists), width))
     lens = lists.map(len).to_numpy()
-    out = np.zeros((len(lists), n), dtype=np.int64)
     if lens.sum():
-        out[np.repeat(np.arange(len(lists)), lens), np.concatenate(lists.to_numpy())] = 1
+        runs = np.concatenate(lists.to_numpy()) - first
+        inside = (runs >= 0) & (runs < width)
+        out[np.repeat(np.arange(len(lists)), lens)[inside], runs[inside]] = 1
     return out
 
 
@@ -120,10 +121,7 @@ def pair_counts(rows: DataFrame) -> DataFrame:
 
     both_right, b_only (only a right), c_only (only b right) and both_wrong.
     """
-    runs = [r["run_id"] for r in
-            rows.select("run_id").distinct().orderBy("run_id").limit(MAX_RUNS + 1).collect()]
-    if len(runs) > MAX_RUNS:
-        raise ValueError(f"{len(runs)} runs to compare; at most {MAX_RUNS} are supported")
+    runs = sorted(r["run_id"] for r in rows.select("run_id").distinct().collect())
     spark = rows.sparkSession
     index = spark.createDataFrame([(r, i) for i, r in enumerate(runs)], "run_id long, i int")
     correct = F.col("true_label") == F.col("predicted_label")
@@ -131,7 +129,13 @@ def pair_counts(rows: DataFrame) -> DataFrame:
                   .groupBy("record_id")
                   .agg(F.collect_list("i").alias("seen"),
                        F.collect_list(F.when(correct, F.col("i"))).alias("right")))
-    partial = per_record.select("seen", "right").mapInPandas(_gram_blocks(len(runs)), _GRAM_SCHEMA)
+    per_record = per_record.select("seen", "right")
+    width = min(max(len(runs), 1), TILE_RUNS)
+    starts = range(0, max(len(runs), 1), width)
+    if len(starts) > 1:
+        per_record = cut_lineage(per_record)
+    partial = reduce(DataFrame.unionByName, [
+        per_record.mapInPandas(_gram_blocks(a, b, width), _GRAM_SCHEMA) for a in starts for b in starts])
     g = partial.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in
                                         ["right_right", "right_seen", "seen_seen"]])
     ab = g.filter(F.col("a") < F.col("b")).alias("ab")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from screenspark.functions.metrics import fbeta, ratio
@@ -133,6 +133,16 @@ def curve_areas(points: DataFrame, group_cols: Sequence[str] = ("run_id",)) -> D
         "average_precision", "pr_auc")
 
 
+def _f1_order() -> Column:
+    """f1 by one division of whole numbers, so that equal values compare as equal."""
+    return 2 * F.col("tp") / (F.col("tp") + F.col("fp") + F.col("P"))
+
+
+def _distance_order(target: float) -> Column:
+    """Distance of recall from the target times positives, in whole millionths."""
+    return F.abs(F.col("tp") * 1_000_000 - F.col("P") * round(target * 1_000_000))
+
+
 def threshold_highest(pr: DataFrame, group_cols=("run_id",), target: float = TARGET_RECALL) -> DataFrame:
     """Largest threshold whose recall reaches the target (none without positives)."""
     g = list(group_cols)
@@ -145,7 +155,7 @@ def threshold_best_f1(pr: DataFrame, group_cols=("run_id",), target: float = TAR
     """Highest f1 among thresholds reaching the target; lowest threshold on ties."""
     g = list(group_cols)
     best = F.max_by(F.struct("threshold", "precision", "recall", "f1"),
-                    F.struct(F.col("f1"), -F.col("threshold")))
+                    F.struct(_f1_order(), -F.col("threshold")))
     return (pr.filter((F.col("P") > 0) & (F.col("recall") >= target))
               .groupBy(*g).agg(best.alias("b")).select(*g, "b.*"))
 
@@ -163,7 +173,7 @@ def threshold_nearest(pr: DataFrame, group_cols=("run_id",), target: float = TAR
     """Threshold with recall nearest the target (possibly below); lowest on ties."""
     g = list(group_cols)
     best = F.min_by(F.struct("threshold", "precision", "recall", "f1"),
-                    F.struct(F.abs(F.col("recall") - target), F.col("threshold")))
+                    F.struct(_distance_order(target), F.col("threshold")))
     return pr.groupBy(*g).agg(best.alias("b")).select(*g, "b.*")
 
 
@@ -171,13 +181,13 @@ def operating_points(pr: DataFrame, group_cols=("run_id",), target: float = TARG
     g = list(group_cols)
     fields = F.struct("threshold", "precision", "recall", "f1")
     best_f1 = pr.groupBy(*g).agg(
-        F.max_by(fields, F.struct(F.col("f1"), -F.col("threshold"))).alias("b")
+        F.max_by(fields, F.struct(_f1_order(), -F.col("threshold"))).alias("b")
     ).select(*g, F.lit("best_f1").alias("point"), "b.*")
     best_f1_r = pr.filter(F.col("recall") >= target).groupBy(*g).agg(
-        F.max_by(fields, F.struct(F.col("f1"), -F.col("threshold"))).alias("b")
+        F.max_by(fields, F.struct(_f1_order(), -F.col("threshold"))).alias("b")
     ).select(*g, F.lit("best_f1_recall95").alias("point"), "b.*")
     nearest = pr.groupBy(*g).agg(
-        F.min_by(fields, F.struct(F.abs(F.col("recall") - target), F.col("threshold"))).alias("b")
+        F.min_by(fields, F.struct(_distance_order(target), F.col("threshold"))).alias("b")
     ).select(*g, F.lit("nearest_recall95").alias("point"), "b.*")
     return best_f1.unionByName(best_f1_r).unionByName(nearest)
 
@@ -188,8 +198,11 @@ def wss_best(pr: DataFrame, group_cols=("run_id",), target: float = TARGET_RECAL
     g = list(group_cols)
     wss = (F.col("rows") - F.col("tp") - F.col("fp")) / F.col("rows") - (1.0 - F.col("recall"))
     cand = pr.withColumn("w", F.when(F.col("recall") >= target, wss))
+    # w times rows and positives, which a group's thresholds have in common
+    whole = F.when(F.col("recall") >= target, (F.col("rows") - F.col("tp") - F.col("fp")) * F.col("P")
+                   - (F.col("P") - F.col("tp")) * F.col("rows"))
     best = cand.groupBy(*g).agg(
-        F.max_by(F.struct("w", "threshold"), F.struct(F.col("w"), -F.col("threshold"))).alias("b"),
+        F.max_by(F.struct("w", "threshold"), F.struct(whole, -F.col("threshold"))).alias("b"),
         F.max("w").alias("wmax"))
     return best.select(
         *g,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenspark.operators import evaluation as ev
-from screenspark.plans.common import labelled_predictions, load_records, scored_predictions
+from screenspark.plans.common import labelled_predictions, load_predictions, load_records, scored_predictions
 
 TARGET = ev.TARGET_RECALL
 
@@ -172,10 +172,11 @@ def default_rerank_runs(spark: SparkSession, data_dir: str) -> tuple[int, int]:
     return ids[0], ids[1]
 
 
-def _rerank_inputs(spark, data_dir, first, second):
+def _rerank_inputs(spark, data_dir, first, second, labelled=True):
     if first is None or second is None:
         first, second = default_rerank_runs(spark, data_dir)
-    scored = scored_predictions(spark, data_dir)
+    scored = (scored_predictions(spark, data_dir) if labelled
+              else load_predictions(spark, data_dir).filter(F.col("probability").isNotNull()))
     # two runs' rows, read by several branches of the plan: kept in memory once
     a = scored.filter(F.col("run_id") == first).select("record_id", "probability", "true_label").cache()
     b = scored.filter(F.col("run_id") == second).select("record_id", "probability").cache()
@@ -185,7 +186,7 @@ def _rerank_inputs(spark, data_dir, first, second):
 def cascade_rerank(spark: SparkSession, data_dir: str, first: int | None = None,
                    second: int | None = None) -> DataFrame:
     """Reorder the top 30% of the first run's ranking by the second run's score."""
-    a, b = _rerank_inputs(spark, data_dir, first, second)
+    a, b = _rerank_inputs(spark, data_dir, first, second, labelled=False)
     return ev.cascade_rerank(a, b)
 
 
@@ -297,14 +298,14 @@ FROM lagged GROUP BY run_id"""
 
 OPERATING_POINTS_SQL = "WITH" + _POINTS + """,
 a AS (SELECT run_id, 'best_f1' AS point, threshold, precision, recall, f1,
-             row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold ASC) AS rn FROM prf
+             row_number() OVER (PARTITION BY run_id ORDER BY 2 * tp / (tp + fp + P) DESC, threshold ASC) AS rn FROM prf
       UNION ALL
       SELECT run_id, 'best_f1_recall95', threshold, precision, recall, f1,
-             row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold ASC) FROM prf
+             row_number() OVER (PARTITION BY run_id ORDER BY 2 * tp / (tp + fp + P) DESC, threshold ASC) FROM prf
       WHERE recall >= 0.95
       UNION ALL
       SELECT run_id, 'nearest_recall95', threshold, precision, recall, f1,
-             row_number() OVER (PARTITION BY run_id ORDER BY abs(recall - 0.95), threshold) FROM prf)
+             row_number() OVER (PARTITION BY run_id ORDER BY abs(100 * tp - 95 * P), threshold) FROM prf)
 SELECT run_id, point, threshold, precision, recall, f1 FROM a WHERE rn = 1"""
 
 THRESHOLD_HIGHEST_SQL = "WITH" + _POINTS + """
@@ -314,7 +315,7 @@ SELECT run_id, threshold, tp, fp, precision, recall, f1 FROM (
 
 THRESHOLD_BEST_F1_SQL = "WITH" + _POINTS + """
 SELECT run_id, threshold, precision, recall, f1 FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold ASC) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY 2 * tp / (tp + fp + P) DESC, threshold ASC) AS rn
   FROM prf WHERE P > 0 AND recall >= 0.95) WHERE rn = 1"""
 
 THRESHOLD_PLATEAU_SQL = "WITH" + _POINTS + """
@@ -324,7 +325,7 @@ SELECT run_id, threshold, precision, recall, f1 FROM (
 
 THRESHOLD_NEAREST_SQL = "WITH" + _POINTS + """
 SELECT run_id, threshold, precision, recall, f1 FROM (
-  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs(recall - 0.95), threshold) AS rn
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY abs(100 * tp - 95 * P), threshold) AS rn
   FROM prf) WHERE rn = 1"""
 
 THRESHOLD_SWEEP_SQL = "WITH" + _LABELLED + """,
@@ -352,10 +353,11 @@ SELECT run_id,
 FROM p GROUP BY run_id"""
 
 WSS_BEST_SQL = "WITH" + _POINTS + """,
-w AS (SELECT run_id, threshold, (rows - tp - fp)::DOUBLE / rows - (1 - recall) AS w
+w AS (SELECT run_id, threshold, (rows - tp - fp)::DOUBLE / rows - (1 - recall) AS w,
+             (rows - tp - fp) * P - (P - tp) * rows AS whole
       FROM prf WHERE recall >= 0.95),
 b AS (SELECT run_id, threshold, w FROM (
-        SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY w DESC, threshold ASC) AS rn
+        SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY whole DESC, threshold ASC) AS rn
         FROM w) WHERE rn = 1)
 SELECT t.run_id, CASE WHEN b.w > 0 THEN b.w ELSE 0 END AS wss,
        CASE WHEN b.w > 0 THEN b.threshold END AS threshold

@@ -36,12 +36,10 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the session's checkpoint folder if it has one."""
+    """Point checkpoints at the session's shared output folder unless they have a folder already."""
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_CONF, None)
-        if root:
-            sc.setCheckpointDir(root)
+        sc.setCheckpointDir(spark.conf.get(CHECKPOINT_CONF, None) or f"{output_root(spark)}/screenspark/checkpoints")
 
 
 def cut_lineage(df):

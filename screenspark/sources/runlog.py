@@ -25,10 +25,11 @@ COUNTS = {"true_positives": "tp", "false_positives": "fp", "true_negatives": "tn
 # spellings of the work-saved key, in order of preference
 WSS_KEYS = ["wss_at_95", "wss@95"]
 
-_SECTION = T.MapType(T.StringType(), T.DoubleType())
+# values are read as text: one that is no number must not cost the whole file
+_SECTION = T.MapType(T.StringType(), T.StringType())
 BODY_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()),
-    T.StructField("threshold", T.DoubleType()),
+    T.StructField("threshold", T.StringType()),
     T.StructField("balanced", _SECTION),
     T.StructField("high_recall", _SECTION),
     T.StructField("_corrupt_record", T.StringType()),
@@ -39,7 +40,8 @@ SCAN_COLUMNS = (["path", "run_id", "model_name", "threshold", "wss_key"]
 
 
 def _zero_if_missing(v: Column) -> Column:
-    """Null, missing or NaN metric values read as 0."""
+    """Metric values that are null, missing, NaN or no number read as 0."""
+    v = v.try_cast("double")
     return F.when(v.isNull() | F.isnan(v), F.lit(0.0)).otherwise(v)
 
 

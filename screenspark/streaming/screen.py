@@ -21,10 +21,13 @@ QUEUE_COLUMNS = ["record_id", "topic_id", "score", "decision"]
 
 
 def record_stream(spark: SparkSession, folder: str, glob: str = "*.parquet",
-                  files_per_batch: int = 1) -> DataFrame:
-    """Records files of a folder as a stream, read with the declared schema."""
-    return (spark.readStream.schema(RECORDS_SCHEMA).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+                  files_per_batch: int = 100) -> DataFrame:
+    """Records files as a stream, read with the declared schema.
+
+    What matches the pattern may be a file or a folder of files.
+    """
+    return (spark.readStream.schema(RECORDS_SCHEMA)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(f"{folder}/{glob}"))
 
 
 def screen_batches(stream: DataFrame, models: DataFrame, terms: DataFrame, out_folder: str,
@@ -41,10 +44,12 @@ def screen_batches(stream: DataFrame, models: DataFrame, terms: DataFrame, out_f
     new_rows = stream.dropDuplicates(["record_id"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read by several branches; deduplicated once
         scored = score_records(batch, models, terms)
         out = (scored.join(batch.select("record_id", "topic_id"), "record_id")
                .select("record_id", "topic_id", "score", F.col("high_recall").alias("decision")))
         out.write.mode("overwrite").parquet(f"{out_folder}/batch={batch_id}")
+        batch.unpersist()
 
     return (new_rows.writeStream.foreachBatch(score_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

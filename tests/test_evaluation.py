@@ -76,13 +76,15 @@ def test_cascade(spark, ten):
     assert order == [3, 1, 2, 4, 5, 6, 7, 8, 9, 10]
 
 
-def test_ranking_independent_of_pieces(ten):
-    a = ev.ranked(ten, ["run_id"], "probability", "record_id", pieces=1)
-    b = ev.ranked(ten, ["run_id"], "probability", "record_id", pieces=7)
-    got_a = sorted((r.record_id, r["rank"]) for r in a.collect())
-    got_b = sorted((r.record_id, r["rank"]) for r in b.collect())
-    assert got_a == got_b
-    assert [k for _, k in sorted(got_a, key=lambda t: t[1])] == list(range(1, 11))
+def test_ranking_independent_of_pieces(ten, spark):
+    a = ev.ranked(ten, ["run_id"], "probability", "record_id")
+    want = sorted(map(tuple, a.collect()))
+    assert sorted(r["rank"] for r in a.collect()) == list(range(1, 11))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sorted(map(tuple, ev.ranked(ten, ["run_id"], "probability", "record_id").collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def test_erfc_matches_math(spark):
