@@ -55,7 +55,7 @@ def with_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     docs = docs.withColumn("_sorted", F.when(
         F.size(F.array_distinct("_windows")) < F.size("_windows"),
         F.sort_array(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i")))))).drop("_windows")
-    same = lambda x, i, step: F.coalesce(F.get("_sorted", i + step)["h"] == x["h"], F.lit(False))
+    same = lambda x, i, step: F.coalesce(F.get("_sorted", i + step)["h"] == x["h"], F.lit(False))
     docs = docs.withColumn("_repeats", F.sort_array(F.transform(
         F.filter("_sorted", lambda x, i: same(x, i, -1) | same(x, i, 1)), lambda x: x["i"]))).drop("_sorted")
     covered = F.transform("_repeats", lambda at, i: F.least(
@@ -78,7 +78,7 @@ def with_histograms(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "_signs": F.array_join(F.transform(
             F.filter("_words", lambda w: w.isin(WORDS)),
             lambda w: F.substring(F.lit(signs), F.array_position(listed, w).cast("int"), F.lit(1))), "")})
-    count = lambda pattern: F.length(F.regexp_replace("_rest", f"[^{pattern}]+", ""))
+    count = lambda pattern: F.length(F.regexp_replace("_rest", f"[^{pattern}]+", ""))
     docs = docs.withColumns({
         "_all": F.length(text), "n_symbols": count("#*$%&|<>").cast("long"), "_capital": count(r"\p{Lu}"),
         "_digit": count(r"\p{Nd}"), "_stop": count(".,;:!?"), "_mark": count(r"\p{P}\p{S}")})
@@ -110,7 +110,7 @@ def references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text")
 
 def distance(p: Column, q: Column) -> Column:
     """Jensen-Shannon distance of two arrays of shares."""
-    part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
+    part = lambda a, b: F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
     terms = F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda x, y: x + y) / 2))
 
@@ -122,7 +122,7 @@ def judged(docs: DataFrame, usual: DataFrame, lang_col: str = "lang", text_col:
     found = with_counts(with_histograms(docs.drop(*added), text_col), text_col)
     own = usual.where(F.col("_lang").isNotNull())
     rest = usual.where(F.col("_lang").isNull()).head()
-    other = lambda c: F.array(*[F.lit(x) for x in rest[c]])
+    other = lambda c: F.array(*[F.lit(x) for x in rest[c]])
     found = found.join(F.broadcast(own), F.col(lang_col) == F.col("_lang"), "left")
     found = found.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)

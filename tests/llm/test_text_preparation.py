@@ -129,7 +129,7 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = [(t or "").split() for t in texts]
     sets = [{tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for w in words]
-    near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
+    near = lambda a, b: len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])
     firsts = {tuple(w): i for i, w in reversed(list(enumerate(words)))}
     root = list(range(len(texts)))
     for _ in texts:
