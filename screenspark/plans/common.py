@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from screenspark.sources.tables import load_predictions, load_records, read_table
 
-__all__ = ["load_predictions", "load_records", "read_table", "labelled_predictions",
+__all__ = ["load_predictions", "load_records", "read_table", "labelled_records", "labelled_predictions",
            "scored_predictions", "val_only_runs"]
 
 
-def labelled_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that were screened."""
+    return load_records(spark, data_dir, F.col("relevant").isNotNull())
+
+
+def labelled_predictions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
     """Stored decisions of screened records: one row per (run, record), label known."""
-    return load_predictions(spark, data_dir).filter(F.col("true_label").isNotNull())
+    known = F.col("true_label").isNotNull()
+    return load_predictions(spark, data_dir, known if where is None else known & where)
 
 
 def scored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows that carry a probability, as curves and rankings need."""
-    return labelled_predictions(spark, data_dir).filter(F.col("probability").isNotNull())
+    return labelled_predictions(spark, data_dir, F.col("probability").isNotNull())
 
 
 def val_only_runs(predictions: DataFrame) -> DataFrame:

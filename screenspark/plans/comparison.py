@@ -87,7 +87,7 @@ def category_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts and shares per validation run; writes titles, agreement, disagreements."""
-    val = labelled_predictions(spark, data_dir).filter(F.col("split") == "val")
+    val = labelled_predictions(spark, data_dir, F.col("split") == "val")
     runs = val.select("run_id").distinct()
     rows, n = cmp.common_records(val, runs)
     rows = rows.cache()

@@ -176,7 +176,7 @@ def _rerank_inputs(spark, data_dir, first, second, labelled=True):
     if first is None or second is None:
         first, second = default_rerank_runs(spark, data_dir)
     scored = (scored_predictions(spark, data_dir) if labelled
-              else load_predictions(spark, data_dir).filter(F.col("probability").isNotNull()))
+              else load_predictions(spark, data_dir, F.col("probability").isNotNull()))
     # two runs' rows, read by several branches of the plan: kept in memory once
     a = scored.filter(F.col("run_id") == first).select("record_id", "probability", "true_label").cache()
     b = scored.filter(F.col("run_id") == second).select("record_id", "probability").cache()

@@ -15,7 +15,7 @@ from pyspark.sql.functions import pandas_udf
 from screenspark.functions import rules
 from screenspark.functions.text import clean_text, combine_keep
 from screenspark.operators import features as fe
-from screenspark.plans.common import load_records, read_table
+from screenspark.plans.common import labelled_records, load_records, read_table
 
 MIN_DF, MAX_DF, MAX_FEATURES, NGRAM_MAX = 3, 0.9, 10_000, 2
 # a lexicon up to this many forms is broadcast; a larger one is joined by form
@@ -52,7 +52,7 @@ def fitted_vocabulary(records: DataFrame, min_df=MIN_DF, max_df=MAX_DF, max_feat
 
 def vocabulary_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary pruned by document frequency, the most frequent terms, with smoothed IDF."""
-    vocab, _ = fitted_vocabulary(load_records(spark, data_dir))
+    vocab, _ = fitted_vocabulary(labelled_records(spark, data_dir))
     return vocab
 
 
@@ -63,7 +63,7 @@ def tfidf_table(records: DataFrame, max_features=MAX_FEATURES, **kw) -> DataFram
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sublinear, unit-length TF-IDF features of the fit records."""
-    return tfidf_table(load_records(spark, data_dir)).select("record_id", "term", "value")
+    return tfidf_table(labelled_records(spark, data_dir)).select("record_id", "term", "value")
 
 
 def tag_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from screenspark.operators import features as fe
 from screenspark.operators import models as mo
 from screenspark.operators import splits as sp
 from screenspark.operators import tuning as tu
-from screenspark.plans.common import load_predictions, load_records
+from screenspark.plans.common import labelled_predictions, labelled_records, load_records
 from screenspark.plans.prepare import prepare_corpus
 from screenspark.session import new_run_folder
 
@@ -80,9 +80,7 @@ def holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
     The high-recall decision is the one recorded with the run, so the
     threshold chosen on validation rows is never retuned on test rows.
     """
-    test = (load_predictions(spark, data_dir)
-            .filter((F.col("split") == "test") & F.col("true_label").isNotNull()
-                    & F.col("probability").isNotNull())
+    test = (labelled_predictions(spark, data_dir, (F.col("split") == "test") & F.col("probability").isNotNull())
             .withColumn("hr", F.col("high_recall_pred") == 1))
     out = two_mode_report(test, ["run_id"], "true_label", "probability", "predicted_label", "hr")
     folder = new_run_folder(spark, "holdout_eval")
@@ -200,7 +198,7 @@ def _folds(docs: DataFrame, k: int) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Mean and population deviation over stratified folds of the refitted pipeline's metrics."""
-    lab = load_records(spark, data_dir).filter(F.col("relevant").isNotNull())
+    lab = labelled_records(spark, data_dir)
     docs = lab.select("record_id", "relevant", combine_keep("title", "abstract").alias("text"))
     folds = _folds(docs, k)
     scores = tu.cv_scores(docs, folds, k, [CV_TEXT], [tu.NbSetting(1.0, False)])
@@ -237,7 +235,7 @@ def refit_and_store(docs: DataFrame, best: dict, folder: str) -> None:
 
 def grid_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cross-validate 48 naive Bayes configurations in one job; refit and store the best."""
-    lab = load_records(spark, data_dir).filter(F.col("relevant").isNotNull())
+    lab = labelled_records(spark, data_dir)
     docs = lab.select("record_id", "relevant", combine_keep("title", "abstract").alias("text"))
     folds = _folds(docs, k)
     folder = new_run_folder(spark, "grid_search")

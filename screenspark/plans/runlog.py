@@ -75,7 +75,7 @@ def baseline_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
 def threshold_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's recorded threshold applied to its stored probabilities."""
     thresholds = rl.run_thresholds(metrics_scan(spark, data_dir))
-    preds = load_predictions(spark, data_dir).filter(F.col("probability").isNotNull())
+    preds = load_predictions(spark, data_dir, F.col("probability").isNotNull())
     # one threshold per run: the run log is small next to the predictions
     return preds.join(F.broadcast(thresholds), "run_id").select(
         "run_id", "record_id", "threshold",

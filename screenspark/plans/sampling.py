@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from screenspark.operators import sampling as sa
 from screenspark.plans import features as pf
-from screenspark.plans.common import load_records
+from screenspark.plans.common import labelled_records
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    lab = load_records(spark, data_dir).filter(F.col("relevant").isNotNull())
+    lab = labelled_records(spark, data_dir)
     return pf.tfidf_table(lab), lab.select("record_id", "relevant")
 
 

@@ -10,7 +10,7 @@ from screenspark.plans.common import load_records
 
 
 def labelled_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sp.labelled(load_records(spark, data_dir))
+    return load_records(spark, data_dir, F.col("relevant").isNotNull()).select("record_id", "relevant")
 
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = sp.SEED) -> DataFrame:

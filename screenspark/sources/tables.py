@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 RECORDS_SCHEMA = T.StructType([
@@ -142,9 +142,13 @@ def distinct_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.dropDuplicates(["run_id", "record_id"])
 
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, data_dir, "records"))
+def load_records(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct records. ``where`` is applied before repeats are dropped, so it reaches the scan."""
+    records = read_table(spark, data_dir, "records")
+    return distinct_records(records if where is None else records.where(where))
 
 
-def load_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_predictions(read_table(spark, data_dir, "predictions"))
+def load_predictions(spark: SparkSession, data_dir: str, where: Column | None = None) -> DataFrame:
+    """Distinct predictions. ``where`` is applied before repeats are dropped, so it reaches the scan."""
+    predictions = read_table(spark, data_dir, "predictions")
+    return distinct_predictions(predictions if where is None else predictions.where(where))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from screenspark.functions.ordering import dealt_by_range, ranked, running_totals
 from screenspark.operators import comparison, evaluation
-from screenspark.plans import streaming
+from screenspark.plans import common, streaming
 from screenspark.sources.runlog import scan_metrics
 
 
@@ -76,3 +76,10 @@ def test_stream_reads_a_folder_of_record_files(spark, sf001, tmp_path):
         table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
     got = streaming.stream_screen_records(spark, str(tmp_path))
     assert got.count() == spark.read.parquet(str(tmp_path / "records.parquet")).select("record_id").distinct().count()
+
+
+def test_filters_reach_the_scan(spark, sf01):
+    plan = common.scored_predictions(spark, sf01).join(common.labelled_records(spark, sf01), "record_id")
+    text = plan._jdf.queryExecution().executedPlan().toString()
+    for name in ("true_label", "probability", "relevant"):
+        assert f"IsNotNull({name})" in text
