@@ -15,12 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from screenspark.operators import svm
+
 # A side of at most this many rows is broadcast to every task.
 BROADCAST_ROWS = 2_000_000
 
@@ -142,36 +144,35 @@ def empty_vector(size: int):
 def fit_linear(features: DataFrame, labels: DataFrame, vocab: DataFrame, kind: str = "logreg",
                c: float = 1.0, penalty: str = "l2", weight: str = "weight", label: str = "relevant",
                max_iter: int = 1000, tol: float = 1e-10) -> DataFrame:
-    """Class-weighted logistic regression or linear SVM with MLlib.
+    """Class-weighted logistic regression (MLlib) or linear SVM.
 
-    MLlib minimizes mean weighted loss + regParam * penalty; choosing
-    regParam = 1 / (C * sum of weights) makes that the same optimum as
-    penalty + C * sum weight * loss. Returns (feature, coefficient) rows plus
+    Both minimize penalty + C * sum weight * loss. MLlib minimizes mean weighted
+    loss + regParam * penalty; regParam = 1 / (C * sum of weights) gives the same
+    optimum. max_iter, tol and penalty are for logistic regression; the SVM stops
+    at a known distance from its optimum. Returns (feature, coefficient) rows plus
     one row with a null feature holding the intercept.
     """
     size = vocab.count()
-    vecs = to_vectors(features, size)
-    data = (labels.select("record_id", F.col(label).cast("double").alias("label"), weight)
-            .join(vecs, "record_id", "left")
-            .withColumn("features", F.coalesce(F.col("features"), empty_vector(size))))
-    total_weight = data.agg(F.sum(weight)).first()[0]
-    reg = 1.0 / (c * total_weight)
-    if kind == "logreg":
-        est = LogisticRegression(regParam=reg, elasticNetParam=1.0 if penalty == "l1" else 0.0,
-                                 standardization=False, fitIntercept=True, weightCol=weight,
-                                 maxIter=max_iter, tol=tol, family="binomial")
-    elif kind == "svm":
-        est = LinearSVC(regParam=reg, standardization=False, fitIntercept=True, weightCol=weight,
-                        maxIter=max_iter, tol=tol)
+    if kind == "svm":
+        fitted = svm.fit(features, labels, size, c, weight, label)
+        coef, bias = fitted[:-1].tolist(), float(fitted[-1])
+    elif kind == "logreg":
+        vecs = to_vectors(features, size)
+        data = (labels.select("record_id", F.col(label).cast("double").alias("label"), weight)
+                .join(vecs, "record_id", "left")
+                .withColumn("features", F.coalesce(F.col("features"), empty_vector(size))))
+        total_weight = data.agg(F.sum(weight)).first()[0]
+        model = LogisticRegression(regParam=1.0 / (c * total_weight), elasticNetParam=1.0 if penalty == "l1" else 0.0,
+                                   standardization=False, fitIntercept=True, weightCol=weight,
+                                   maxIter=max_iter, tol=tol, family="binomial").fit(data)
+        coef, bias = model.coefficients.toArray().tolist(), float(model.intercept)
     else:
         raise ValueError(f"unknown linear model kind: {kind}")
-    model = est.fit(data)
-    coef = model.coefficients.toArray().tolist()
     # the coefficient array is model-sized: one value per vocabulary term
     spark = features.sparkSession
     coef_df = spark.createDataFrame(list(enumerate(coef)), "idx int, coefficient double")
     terms = vocab.select(F.col("term").alias("feature"), "idx").join(F.broadcast(coef_df), "idx")
-    intercept = spark.createDataFrame([(None, float(model.intercept))], "feature string, coefficient double")
+    intercept = spark.createDataFrame([(None, bias)], "feature string, coefficient double")
     return terms.select("feature", "coefficient").unionByName(intercept)
 
 

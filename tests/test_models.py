@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from screenspark.operators import models as mo
 from screenspark.operators import splits as sp
+from screenspark.operators import svm
 from screenspark.plans import features as pf
 from screenspark.plans import models as plan
-from screenspark.plans.common import load_records
+from screenspark.plans.common import labelled_records, load_records
 
 from helpers import assert_same, duck
 
@@ -45,7 +46,7 @@ def test_centroid_cosine_hand_case(spark):
 
 
 def _design(spark, data_dir):
-    lab = plan.labelled(load_records(spark, data_dir))
+    lab = labelled_records(spark, data_dir)
     vocab, counts = pf.fitted_vocabulary(lab, min_df=2)
     feats = plan._tfidf(counts, vocab)
     weights = sp.class_weights(lab.select("record_id", "relevant"))
@@ -70,22 +71,40 @@ def test_logreg_is_optimal(spark, sf001):
     assert np.max(np.abs(grad_w)) < 1e-4 and abs(grad_b) < 1e-4
 
 
-def test_linear_svm_beats_zero_and_nearby_points(spark, sf001):
-    feats, weights, vocab, v, X, y, sw = _design(spark, sf001)
-    fit = mo.fit_linear(feats, weights, vocab, kind="svm", c=1.0, max_iter=300, tol=1e-7).toPandas()
+def test_linear_svm_is_within_a_hundredth_of_the_optimum(spark, sf01):
+    feats, weights, vocab, v, X, y, sw = _design(spark, sf01)
+    fit = mo.fit_linear(feats, weights, vocab, kind="svm", c=1.0).toPandas()
     b = float(fit[fit.feature.isna()].coefficient.iloc[0])
     coef = dict(zip(fit.feature, fit.coefficient))
     w = np.array([coef[t] for t in v.sort_values("idx").term])
     ys = 2 * y - 1
-
-    def obj(w, b):
-        return 0.5 * w @ w + np.sum(sw * np.maximum(0, 1 - ys * (X @ w + b)))
-    best = obj(w, b)
-    assert best <= obj(np.zeros_like(w), 0.0)
-    rng = np.random.default_rng(0)
-    for _ in range(20):
-        d = rng.normal(size=w.shape) * 1e-2
-        assert best <= obj(w + d, b) * 1.01
+    found = 0.5 * w @ w + np.sum(sw * np.maximum(0, 1 - ys * (X @ w + b)))
+    # a dual solution bounds the optimum from below: 0 <= a <= weight, a @ ys = 0; two entries move at a time
+    Q = (X @ X.T) * np.outer(ys, ys)
+    a, slope = np.zeros(len(ys)), -np.ones(len(ys))
+    for _ in range(100_000):
+        up = np.where(np.where(ys > 0, a < sw, a > 0), -ys * slope, -np.inf)
+        down = np.where(np.where(ys > 0, a > 0, a < sw), -ys * slope, np.inf)
+        i, j = int(up.argmax()), int(down.argmin())
+        if up[i] - down[j] < 1e-4:
+            break
+        t = (up[i] - down[j]) / max(Q[i, i] + Q[j, j] - 2 * ys[i] * ys[j] * Q[i, j], 1e-12)
+        t = min(t, sw[i] - a[i] if ys[i] > 0 else a[i], a[j] if ys[j] > 0 else sw[j] - a[j])
+        a[i] += ys[i] * t
+        a[j] -= ys[j] * t
+        slope += t * (ys[i] * Q[:, i] - ys[j] * Q[:, j])
+    assert found <= 1.01 * (a.sum() - a @ Q @ a / 2)
+
+
+def test_linear_svm_of_separable_one_sided_and_no_records(spark):
+    # made-up records: two that a single term tells apart, one without terms
+    feats = spark.createDataFrame([(1, 0, 1.0), (2, 0, -1.0)], "record_id long, idx int, value double")
+    rows = [(1, True, 100.0), (2, False, 100.0)]
+    kind = "record_id long, relevant boolean, weight double"
+    assert np.allclose(svm.fit(feats, spark.createDataFrame(rows, kind), 1), [1, 0], atol=0.02)
+    one = svm.fit(feats, spark.createDataFrame([(1, True, 1.0), (3, True, 1.0)], kind), 1)
+    assert one[0] + one[1] > 0.99 and one[1] > 0.99
+    assert svm.fit(feats, spark.createDataFrame([], kind), 1).tolist() == [0, 0]
 
 
 def test_platt_matches_newton(spark):
