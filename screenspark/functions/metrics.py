@@ -6,6 +6,8 @@ generation and work on any grouping of a predictions table.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,33 +26,33 @@ def fbeta(precision, recall, beta: float) -> Column:
     return F.when((p + r) != 0, (1 + b2) * p * r / den).otherwise(F.lit(0.0))
 
 
-# polynomial coefficients of the published erfc fit, in order
-ERFC_COEFFS = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
-               0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+ERFC_TERMS = 60
+ERFC_SPLIT = 2.0
 
 
 def erfc(x) -> Column:
-    """Complementary error function for x >= 0.
+    """Complementary error function for x >= 0, to double precision.
 
-    Chebyshev fit with fractional error below 1.2e-7 everywhere (Press et al.,
-    Numerical Recipes, section 6.2). Spark SQL has no erfc; the same formula is
-    used by the reference SQL, so both engines agree.
+    Spark SQL has none. Below ERFC_SPLIT it is 1 minus the series of erf, whose terms are
+    all positive; from there on it is a continued fraction. Both are summed from the last
+    of ERFC_TERMS terms to the first.
     """
-    z = F.abs(_col(x))
-    t = 1.0 / (1.0 + 0.5 * z)
-    poly = F.lit(ERFC_COEFFS[-1])
-    for c in reversed(ERFC_COEFFS[:-1]):
-        poly = c + t * poly
-    return t * F.exp(-z * z + poly)
+    x = _col(x)
+    terms = F.sequence(F.lit(ERFC_TERMS), F.lit(1))
+    series = F.aggregate(terms, F.lit(1.0), lambda acc, k: 1 + acc * 2 * x * x / (2 * k + 1))
+    fraction = F.aggregate(terms, x, lambda acc, k: x + k / 2 / acc)
+    return F.when(x < ERFC_SPLIT, 1 - 2 / math.sqrt(math.pi) * F.exp(-x * x) * x * series).otherwise(
+        F.exp(-x * x) / math.sqrt(math.pi) / fraction)
 
 
 def erfc_sql(x: str) -> str:
-    """The same fit as a SQL expression over the SQL expression ``x``."""
-    t = f"(1.0 / (1.0 + 0.5 * abs({x})))"
-    poly = repr(ERFC_COEFFS[-1])
-    for c in reversed(ERFC_COEFFS[:-1]):
-        poly = f"({c!r} + {t} * {poly})"
-    return f"({t} * exp(-abs({x}) * abs({x}) + {poly}))"
+    """The same function as a SQL expression over the SQL expression ``x``."""
+    series, fraction = "1.0", x
+    for k in range(ERFC_TERMS, 0, -1):
+        series = f"(1 + {series} * 2 * {x} * {x} / {2 * k + 1})"
+        fraction = f"({x} + {k / 2} / {fraction})"
+    return (f"(CASE WHEN {x} < {ERFC_SPLIT} THEN 1 - 2 / sqrt(pi()) * exp(-{x} * {x}) * {x} * {series} "
+            f"ELSE exp(-{x} * {x}) / sqrt(pi()) / {fraction} END)")
 
 
 def _col(c) -> Column:

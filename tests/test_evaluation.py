@@ -92,7 +92,7 @@ def test_erfc_matches_math(spark):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     got = [r.e for r in df.select(erfc(F.col("x")).alias("e")).collect()]
     for x, g in zip(xs, got):
-        assert g == pytest.approx(math.erfc(x), rel=2e-7, abs=1e-12)
+        assert g == pytest.approx(math.erfc(x), rel=1e-12)
 
 
 def test_sweep_is_monotone(spark, sf01):
