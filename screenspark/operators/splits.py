@@ -20,10 +20,6 @@ from screenspark.functions.ordering import ranked
 SEED = 42
 
 
-def labelled(records: DataFrame, label: str = "relevant") -> DataFrame:
-    return records.filter(F.col(label).isNotNull()).select("record_id", label)
-
-
 def seeded_key(seed: int = SEED, col: str = "record_id") -> Column:
     return F.xxhash64(F.col(col), F.lit(seed))
 
