@@ -6,8 +6,10 @@ rejected when the Jensen-Shannon distance (0 to 1) between its histogram and the
 over a limit, for character classes or for common words. Short texts have ragged histograms,
 so limits are loose at first and tighten with length.
 
-Null and empty texts have no words and fail the base rule. Languages with under one document
-in MIN_SHARE, and null ones, are compared with the mean of all documents.
+Null and empty texts have no words and fail the base rule. Documents of no stated language, or
+of one with under MIN_DOCUMENTS documents, are compared with the language they are nearest to,
+by character classes only: other common words than in any known language are no fault there.
+Without any reference the distances are null and the base rule decides alone.
 """
 
 from __future__ import annotations
@@ -21,8 +23,8 @@ from screenspark.session import cut_lineage
 
 WINDOW = 8
 MIN_WORDS, MAX_REPEAT_PERCENT = 20, 30
-#: At most this many languages have a reference of their own.
-MIN_SHARE = 1000
+#: The mean of fewer documents is too ragged to serve as a reference.
+MIN_DOCUMENTS = 20
 #: From so many words on: the greatest distance of character classes, and of common words.
 LIMITS = ((20, 0.33, 0.45), (100, 0.24, 0.36), (200, 0.19, 0.25), (500, 0.16, 0.2))
 
@@ -93,19 +95,16 @@ def with_histograms(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """Mean histograms of the languages that at least one document in MIN_SHARE has, and of all (null)."""
+    """Mean histograms of each language that has MIN_DOCUMENTS documents with text."""
     shares = with_histograms(docs.select(F.col(lang_col).alias("_lang"), text_col), text_col).where(
-        F.length(text_col) > 0)
-    sums = cut_lineage(shares.groupBy("_lang").agg(
+        F.col("_lang").isNotNull() & (F.length(text_col) > 0))
+    sums = shares.groupBy("_lang").agg(
         F.count("*").alias("n"),
         *[F.sum(F.col("_classes")[i]).alias(f"c{i}") for i in range(6)],
-        *[F.sum(F.col("_common")[i]).alias(f"w{i}") for i in range(len(WORDS) + 1)]))
-    total = sums.agg(F.lit(None).cast("string").alias("_lang"), *[F.sum(c).alias(c) for c in sums.columns[1:]])
-    n = total.head()["n"] or 0
-    rows = sums.where(F.col("_lang").isNotNull() & (F.col("n") * MIN_SHARE >= n)).unionByName(total).select(
+        *[F.sum(F.col("_common")[i]).alias(f"w{i}") for i in range(len(WORDS) + 1)])
+    return cut_lineage(sums.where(F.col("n") >= MIN_DOCUMENTS).select(
         "_lang", F.array(*[F.col(f"c{i}") / F.col("n") for i in range(6)]).alias("_usual_classes"),
-        F.array(*[F.col(f"w{i}") / F.col("n") for i in range(len(WORDS) + 1)]).alias("_usual_common"))
-    return docs.sparkSession.createDataFrame(rows.collect(), rows.schema)  # MIN_SHARE + 1 rows at most
+        F.array(*[F.col(f"w{i}") / F.col("n") for i in range(len(WORDS) + 1)]).alias("_usual_common")))
 
 
 def distance(p: Column, q: Column) -> Column:
@@ -120,17 +119,25 @@ def judged(docs: DataFrame, usual: DataFrame, lang_col: str = "lang", text_col:
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
              "class_distance", "word_distance", "kept"]
     found = with_counts(with_histograms(docs.drop(*added), text_col), text_col)
-    own = usual.where(F.col("_lang").isNotNull())
-    rest = usual.where(F.col("_lang").isNull()).head()
-    other = lambda c: F.array(*[F.lit(x) for x in rest[c]])
-    found = found.join(F.broadcast(own), F.col(lang_col) == F.col("_lang"), "left")
+    found = found.join(F.broadcast(usual), F.col(lang_col) == F.col("_lang"), "left")
+    own = F.col("_lang").isNotNull()
+    every = usual.agg(F.collect_list(F.struct("_usual_classes", "_usual_common")).alias("_every"))
+    found = found.join(F.broadcast(every), ~own, "left")
+    apart = lambda r: F.struct(distance(F.col("_classes"), r["_usual_classes"]).alias("classes"),
+                               distance(F.col("_common"), r["_usual_common"]).alias("common"))
+    nearest = F.array_min(F.transform(F.transform("_every", apart), lambda d: F.struct(
+        (d["classes"] + d["common"]).alias("sum"), d["classes"].alias("classes"), d["common"].alias("common"))))
+    found = found.withColumn("_nearest", nearest)
     found = found.withColumns({
         "base_failed": (F.col("n_words") < MIN_WORDS)
         | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")),
-        "class_distance": distance(F.col("_classes"), F.coalesce("_usual_classes", other("_usual_classes"))),
-        "word_distance": distance(F.col("_common"), F.coalesce("_usual_common", other("_usual_common")))})
+        "class_distance": F.when(own, distance(F.col("_classes"), F.col("_usual_classes"))).otherwise(
+            F.col("_nearest")["classes"]),
+        "word_distance": F.when(own, distance(F.col("_common"), F.col("_usual_common"))).otherwise(
+            F.col("_nearest")["common"])})
     rules = [F.col("base_failed")] + [
-        (F.col("n_words") >= least) & ((F.col("class_distance") > classes) | (F.col("word_distance") > common))
+        (F.col("n_words") >= least) & (F.coalesce(F.col("class_distance") > classes, F.lit(False))
+                                       | (own & (F.col("word_distance") > common)))
         for least, classes, common in LIMITS]
     return found.withColumn("kept", ~reduce(lambda a, b: a | b, rules)).select(*docs.drop(*added).columns, *added)
 

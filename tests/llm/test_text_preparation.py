@@ -120,6 +120,21 @@ def test_rules_on_odd_rows(docs):
     assert quality_rules.references(empty).count() <= 1
 
 
+def test_clean_texts_of_no_or_a_rare_language_are_kept(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang", "text")
+    docs = docs.withColumn("lang", F.when(F.col("doc_id") % 4 > 0, F.col("lang")))
+    # made up for the test: words that are in no list of common words
+    rare = " ".join(f"{a}{b}" for a in "kolu vesi tahto meri pilvi".split() for b in "ssa lla sta lle ksi nen".split())
+    docs = docs.union(spark.createDataFrame([(-1, "fi", rare + ".")], docs.schema)).cache()
+    usual = quality_rules.references(docs)
+    got = quality_rules.judged(docs, usual).where("lang IS NULL AND n_words >= 20").join(
+        spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = dict(map(tuple, got.collect()))
+    assert shares[1] > 0.97 and shares[0] < 0.4
+    assert quality_rules.judged(docs.where("doc_id = -1"), usual).head().kept
+    assert quality_rules.judged(docs.where("doc_id = -1"), usual.limit(0)).head().kept
+
+
 def test_near_duplicates_match_comparing_all_pairs(spark):
     base = [prose(100 + i, 60).split() for i in range(12)]
     texts = [None, "", "two words", "two words"]
