@@ -3,8 +3,11 @@
 A page is cut into blocks at block-level tags. The first pass decides what is clear: blocks
 of navigation, notices, adverts, comments and the like (by tag, class or id) and blocks that
 are mostly links go; long blocks with many stop words stay. The second pass gives each
-ambiguous block the label of the nearest decided block around it. If the page has an article
-element, or else a main element, only what is inside can stay, and labels do not cross its edge.
+ambiguous block the label of the nearest decided block around it.
+
+Marked containers and forms that hold most of the good text and look like the frame of the
+whole page don't count as boilerplate. If article elements, or else main elements, hold most
+of the good text, only what is inside can stay. Labels do not cross the edge of either.
 
 Null, empty and tagless input is allowed: a page without text gives an empty string. Repeated
 rows and other columns stay as they are.
@@ -15,7 +18,7 @@ from __future__ import annotations
 import html as references
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +42,8 @@ HINT = re.compile(
     r"side-?bar|widgets?|related|recommend\w*|menu|nav\w*|breadcrumbs?|pagination|pager|masthead|footer|"
     r"comments?|commentlist|disqus|replies|respond|toolbar|login|search|complementary|contentinfo)"
     r"(?:[\s_-][^\"'>]*)?(?:[\"'>]|$)", re.I)
+#: Class names such as has-sidebar tell what is inside or beside an element, not what it is.
+ABOUT_OTHERS = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
 LONG_WORDS = 10
 STOP_DENSITY = 0.15
 LINK_DENSITY = 0.5
@@ -46,33 +51,44 @@ _STOP = frozenset(WORDS)
 
 
 @dataclass
-class Block:
-    text: str
-    linked: int
-    inside: int
-    unwanted: bool
-    good: bool | None = None
+class Frame:
+    """A container marked as boilerplate; certain: by its tag; whole: it has a page's heading, menu or main element."""
+
+    certain: bool
+    form: bool
+    whole: bool = False
 
 
 @dataclass
-class Page:
-    """Blocks of a page; inside is the number of the article or main element that a block is in, or 0."""
+class Place:
+    """Where a block is: the number of its innermost article or main element (or 0), and what it is inside of."""
 
-    blocks: list[Block] = field(default_factory=list)
-    articles: set[int] = field(default_factory=set)
-    mains: set[int] = field(default_factory=set)
+    section: int = 0
+    article: bool = False
+    main: bool = False
+    frames: tuple[Frame, ...] = ()
+    loose: bool = True
 
 
-def blocks_of(source: str) -> Page:
-    page = Page()
-    held: list[tuple[str, int, bool]] = [("", 0, False)]
+@dataclass
+class Block:
+    text: str
+    linked: int
+    place: Place
+    size: int = 0
+    good: bool | None = None
+
+
+def blocks_of(source: str) -> list[Block]:
+    blocks: list[Block] = []
+    held: list[tuple[str, Place]] = [("", Place())]
     parts: list[str] = []
-    in_link, linked, place, sections = False, 0, 0, 0
+    in_link, linked, at, sections = False, 0, 0, 0
 
     def text(upto: int) -> None:
         nonlocal linked
-        if upto > place:
-            found = references.unescape(source[place:upto])
+        if upto > at:
+            found = references.unescape(source[at:upto])
             parts.append(found)
             if in_link:
                 linked += len("".join(found.split()))
@@ -82,13 +98,13 @@ def blocks_of(source: str) -> Page:
         if parts:
             words = " ".join("".join(parts).split())
             if words:
-                page.blocks.append(Block(words, linked, held[-1][1], held[-1][2]))
+                blocks.append(Block(words, linked, held[-1][1]))
             parts.clear()
         linked = 0
 
     for m in TOKEN.finditer(source):
         text(m.start())
-        place = m.end()
+        at = m.end()
         tag = (m[3] or "").lower()
         if tag == "a":
             in_link = not m[2]
@@ -100,50 +116,87 @@ def blocks_of(source: str) -> Page:
                 continue
             close()
             in_link = False
+            if tag in ("h1", "main", "nav"):
+                for frame in held[-1][1].frames:
+                    frame.whole = True
             if tag not in HOLDERS:
                 continue
             if m[2]:
-                at = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == tag), 0)
-                if at:
-                    del held[at:]
+                opened = next((i for i in range(len(held) - 1, 0, -1) if held[i][0] == tag), 0)
+                if opened:
+                    del held[opened:]
                 continue
-            _, section, unwanted = held[-1]
-            if tag in ("article", "main") and not unwanted:
+            outer = held[-1][1]
+            certain = tag in BOILERPLATE and tag != "form" or tag == "header" and not outer.article
+            hinted = bool(m[4] and HINT.search(m[4]) and HINT.search(ABOUT_OTHERS.sub("", m[4])))
+            place = replace(outer, loose=False)
+            if certain or hinted or tag == "form":
+                place.frames += (Frame(certain, tag == "form" and not hinted),)
+            elif tag in ("article", "main"):
                 sections += 1
-                (page.articles if tag == "article" else page.mains).add(sections)
-                section = sections
-            unwanted |= tag in BOILERPLATE or tag == "header" and section not in page.articles or bool(
-                m[4] and HINT.search(m[4]))
-            held.append((tag, section, unwanted))
+                place.section = sections
+                place.article |= tag == "article"
+                place.main |= tag == "main"
+            held.append((tag, place))
     text(len(source))
     close()
-    return page
+    return blocks
 
 
-def main_text(source: str | None) -> str:
-    """The blocks that stay, joined by two line feeds."""
-    page = blocks_of(source or "")
-    wanted = page.articles or page.mains or {0}
-    rows = page.blocks
-    for b in rows:
+def decide(blocks: list[Block]) -> None:
+    """Label blocks by what they hold: mostly links, or long text."""
+    for b in blocks:
         words = b.text.split()
-        if b.unwanted or b.inside not in wanted or b.linked > LINK_DENSITY * sum(map(len, words)):
+        b.size = len(words)
+        if b.linked > LINK_DENSITY * sum(map(len, words)):
             b.good = False
-        elif len(words) >= LONG_WORDS and sum(w.lower() in _STOP for w in words) >= STOP_DENSITY * len(words):
+        elif b.size >= LONG_WORDS and sum(w.lower() in _STOP for w in words) >= STOP_DENSITY * b.size:
             b.good = True
+
+
+def without_boilerplate(blocks: list[Block]) -> list[Block]:
+    """Blocks in no marked container, other than one that frames the page."""
+    open_to = [b for b in blocks if not any(f.certain for f in b.place.frames)]
+    held: dict[int, int] = {}
+    for b in open_to:
+        for f in b.place.frames if b.good else ():
+            held[id(f)] = held.get(id(f), 0) + b.size
+    # text in a marked container inside another one says nothing about the text beside it
+    free = any(not b.place.frames for b in open_to)
+    most = sum(b.size for b in open_to if b.good) / 2
+    frames = lambda f: held.get(id(f), 0) > most and (f.form or f.whole or not free)
+    return [b for b in open_to if all(map(frames, b.place.frames))]
+
+
+def main_text(source: str | None) -> str:
+    """The blocks that stay, joined by two line feeds."""
+    blocks = blocks_of(source or "")
+    decide(blocks)
+    rows = without_boilerplate(blocks)
+    good = [b for b in rows if b.good]
+    kind = None
+    for name in ("article", "main"):
+        beside = [b for b in good if not getattr(b.place, name)]
+        # a single paragraph outside all elements is a remark beside the text
+        remark = len(beside) == 1 and beside[0].place.loose
+        if any(getattr(b.place, name) for b in rows) and (
+                remark or 2 * sum(b.size for b in beside) <= sum(b.size for b in good)):
+            kind = name
+            rows = [b for b in rows if getattr(b.place, name)]
+            break
     # distance to the last decided block before and after each one, within the same element
     labels: list[dict[int, bool]] = [{} for _ in rows]
     for order in (range(len(rows)), range(len(rows) - 1, -1, -1)):
         last: tuple[int, int, bool] | None = None
         for i in order:
-            if rows[i].good is not None and not rows[i].unwanted:
-                last = (i, rows[i].inside, rows[i].good)
-            elif last and last[1] == rows[i].inside:
+            if rows[i].good is not None:
+                last = (i, rows[i].place.section, rows[i].good)
+            elif last and last[1] == rows[i].place.section:
                 away = abs(i - last[0])
                 labels[i][away] = labels[i].get(away, False) or last[2]
     for b, near in zip(rows, labels):
         if b.good is None:
-            b.good = near[min(near)] if near else b.inside != 0
+            b.good = near[min(near)] if near else kind == "article" or kind == "main" and not b.place.article
     return "\n\n".join(b.text for b in rows if b.good)
 
 

@@ -183,6 +183,20 @@ def test_main_text_leaves_boilerplate_out():
     assert html_text.main_text(None) == html_text.main_text("<p>") == ""
 
 
+def test_main_text_survives_marked_frames_and_teasers():
+    one = "This is the text of the article and it is long enough for that."
+    two = "The second part of it is in the same place and has more to say."
+    text = f"<p>{one}<p>{two}"
+    for page in (f"<main>{text}</main><article class=card><p>Teaser</article>",
+                 f"<div>{text}</div><article><p>Teaser</article><article><p>Teaser</article>",
+                 f"<div>{text}</div><article class=comment><p>{two}</article>",
+                 f"<div class='layout has-sidebar'>{text}</div><footer>{one}</footer>",
+                 f"<div class=content-sidebar-wrap><nav>Menu</nav>{text}<div class=sidebar>{one}</div></div>",
+                 f"<form><div>{text}</div></form>",
+                 f"<article>{text}</article><div class=comments>{text}{text}</div>"):
+        assert html_text.main_text(page) == f"{one}\n\n{two}"
+
+
 def test_backoff_model_sums_to_one_in_every_context(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a", "b a", "A c", "", None, "a b c d a b"])],
                                  "doc_id long, text string")
