@@ -2,8 +2,10 @@
 
 A page is cut into blocks at block-level tags. The first pass decides what is clear: blocks
 of navigation, notices, adverts, comments and the like (by tag, class or id) and blocks that
-are mostly links go; long blocks with many stop words stay. The second pass gives each
-ambiguous block the label of the nearest decided block around it.
+are mostly links go; long blocks with many stop words stay. A page whose long blocks have few
+stop words is in a language without a list, and there length alone decides. The second pass
+keeps ambiguous blocks around good ones, except short blocks right next to a block of links.
+If nothing is clearly good, as in a poem, all that is not clearly bad stays.
 
 Marked containers and forms that hold most of the good text and look like the frame of the
 whole page don't count as boilerplate. If article elements, or else main elements, hold most
@@ -44,6 +46,8 @@ HINT = re.compile(
     r"(?:[\s_-][^\"'>]*)?(?:[\"'>]|$)", re.I)
 #: Class names such as has-sidebar tell what is inside or beside an element, not what it is.
 ABOUT_OTHERS = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
+#: Scripts that put no spaces between words; two characters count as a word.
+UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
 LONG_WORDS = 10
 STOP_DENSITY = 0.15
 LINK_DENSITY = 0.5
@@ -145,12 +149,17 @@ def blocks_of(source: str) -> list[Block]:
 
 def decide(blocks: list[Block]) -> None:
     """Label blocks by what they hold: mostly links, or long text."""
+    dense = []
     for b in blocks:
         words = b.text.split()
-        b.size = len(words)
+        b.size = len(words) + (0 if b.text.isascii() else len(UNSPACED.findall(b.text)) // 2)
         if b.linked > LINK_DENSITY * sum(map(len, words)):
             b.good = False
-        elif b.size >= LONG_WORDS and sum(w.lower() in _STOP for w in words) >= STOP_DENSITY * b.size:
+        elif b.size >= LONG_WORDS:
+            dense.append((b, sum(w.lower() in _STOP for w in words), len(words)))
+    listed = sum(n for _, n, _ in dense) >= STOP_DENSITY * sum(n for _, _, n in dense)
+    for b, stops, n in dense:
+        if not listed or stops >= STOP_DENSITY * n:
             b.good = True
 
 
@@ -184,20 +193,17 @@ def main_text(source: str | None) -> str:
             kind = name
             rows = [b for b in rows if getattr(b.place, name)]
             break
-    # distance to the last decided block before and after each one, within the same element
-    labels: list[dict[int, bool]] = [{} for _ in rows]
-    for order in (range(len(rows)), range(len(rows) - 1, -1, -1)):
-        last: tuple[int, int, bool] | None = None
-        for i in order:
-            if rows[i].good is not None:
-                last = (i, rows[i].place.section, rows[i].good)
-            elif last and last[1] == rows[i].place.section:
-                away = abs(i - last[0])
-                labels[i][away] = labels[i].get(away, False) or last[2]
-    for b, near in zip(rows, labels):
-        if b.good is None:
-            b.good = near[min(near)] if near else kind == "article" or kind == "main" and not b.place.article
-    return "\n\n".join(b.text for b in rows if b.good)
+    if not any(b.good for b in rows):
+        return "\n\n".join(b.text for b in rows if b.good is None)
+    near_good = {b.place.section for b in rows if b.good}
+    kept = []
+    for i, b in enumerate(rows):
+        around = [x.good for x in rows[max(0, i - 1):i + 2] if x is not b and x.place.section == b.place.section]
+        by_links = b.size < LONG_WORDS and False in around and True not in around
+        alone = kind == "article" or kind == "main" and not b.place.article
+        if b.good or b.good is None and not by_links and (b.place.section in near_good or alone):
+            kept.append(b.text)
+    return "\n\n".join(kept)
 
 
 def extracted(pages: DataFrame, html_col: str | Column = "html", text_col: str = "text") -> DataFrame:

@@ -197,6 +197,16 @@ def test_main_text_survives_marked_frames_and_teasers():
         assert html_text.main_text(page) == f"{one}\n\n{two}"
 
 
+def test_main_text_in_other_languages_and_short_lines():
+    russian = "Это первый длинный абзац статьи на русском языке и в нём много слов подряд."
+    japanese = "これは日本語で書かれた長い段落であり、記事の本文として残るべきものです。"
+    link = "<p><a href=/a>Link</a>"
+    for text in (russian, japanese):
+        for tag in ("article", "div"):
+            assert html_text.main_text(f"<{tag}><p>{text}{link}<p>{text}</{tag}>") == f"{text}\n\n{text}"
+    assert html_text.main_text(f"<p>A short line<p>Another one{link}") == "A short line\n\nAnother one"
+
+
 def test_backoff_model_sums_to_one_in_every_context(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a", "b a", "A c", "", None, "a b c d a b"])],
                                  "doc_id long, text string")
