@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenspark.llm.bpe import ranks_of_file, tokenizer_file
+from screenspark.llm.bpe import added_tokens_of_file, ranks_of_file, tokenizer_file
 from screenspark.llm.line_dedup import without_boilerplate
 from screenspark.llm.near_dups import near_duplicates
 from screenspark.llm.packing import pack
@@ -44,7 +44,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents in sequences of 1024."""
-    return pack(docs.select("doc_id", "text"), ranks_of_file(spark, tokenizer_file("byte_bpe_50k.tiktoken")))
+    return pack(docs.select("doc_id", "text"), ranks_of_file(spark, tokenizer_file("byte_bpe_50k.tiktoken")),
+                added_tokens=added_tokens_of_file(spark, tokenizer_file("byte_bpe_50k.json")))
 
 
 STAGES = [

@@ -12,7 +12,9 @@ Null and empty texts have no ids. Repeated rows and other columns stay as they a
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -128,6 +130,17 @@ def ranks_of_file(spark: SparkSession, path: str) -> dict[bytes, int]:
     return read_ranks([row.value for row in spark.read.text(path).collect()])
 
 
+def added_tokens_of_file(spark: SparkSession, path: str) -> dict[str, int]:
+    """Literals that have an id of their own, such as an end-of-text mark, from a tokenizer's JSON file."""
+    if "://" not in path:
+        path = "file://" + os.path.abspath(path)
+    added = json.loads(spark.read.text(path, wholetext=True).head().value)["added_tokens"]
+    for t in added:
+        if t["single_word"] or t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]):
+            raise ValueError(f"added token {t['content']!r}: matching by white space or whole words is not supported")
+    return {t["content"]: t["id"] for t in added}
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", ids_col: str = "ids",
            split: str = SPLIT) -> DataFrame:
     """Replace text_col by ids_col, the ids of the whole text (array<int>)."""

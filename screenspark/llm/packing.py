@@ -10,6 +10,7 @@ is bounded, and each block leaves less than one sequence of padding. A task that
 packs alike as long as it gets its rows in the same order, as from a stored table; store
 documents that come out of a shuffle before packing them.
 
+Literals of added tokens get the id of that token; texts around them are encoded on their own.
 Every document ends with the id ``end``. A null text is an empty one: it has that id alone.
 Repeated rows are packed once each. An empty table gives no pieces.
 """
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from screenspark.llm.bpe import SPLIT, ranks_of_file, tokenizer_file
+from screenspark.llm.bpe import SPLIT, added_tokens_of_file, ranks_of_file, tokenizer_file
 from screenspark.llm.pieces import PieceMemo, gathered
 from screenspark.llm.words import column, slices
 
@@ -67,7 +68,8 @@ def assign(lengths: np.ndarray, sequence: int = SEQUENCE, quadratic: float = QUA
 
 
 def pack(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", end: int = 0,
-         sequence: int = SEQUENCE, quadratic: float = QUADRATIC, split: str = SPLIT) -> DataFrame:
+         sequence: int = SEQUENCE, quadratic: float = QUADRATIC, split: str = SPLIT,
+         added_tokens: dict[str, int] | None = None) -> DataFrame:
     """One row per piece: the document's other columns, and start, length, doc_tokens, sequence_id, offset, ids.
 
     ids: the piece's ids as little-endian 32-bit integers. Columns of docs with one of these names are replaced.
@@ -80,8 +82,9 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", end:
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=shared.value, special_tokens={})
-        memo = PieceMemo(lambda pieces: [coder.encode_ordinary(p.decode()) for p in pieces])
+        coder = tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=shared.value,
+                                  special_tokens=added_tokens or {})
+        memo = PieceMemo(lambda pieces: [coder.encode(p.decode(), allowed_special="all") for p in pieces])
         task, done = TaskContext.get().partitionId() << 33, 0
         rows: list[pa.RecordBatch] = []
         ids: list[np.ndarray] = []
@@ -121,9 +124,11 @@ def pack(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text", end:
     return docs.mapInArrow(run, schema)
 
 
-def packed_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None,
+                     added_path: str | None = None) -> DataFrame:
     """Pack every document into sequences of 1024 tokens; each piece with the CRC-32 of its ids."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    pieces = pack(docs, ranks_of_file(spark, ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")))
+    pieces = pack(docs, ranks_of_file(spark, ranks_path or tokenizer_file("byte_bpe_50k.tiktoken")),
+                  added_tokens=added_tokens_of_file(spark, added_path or tokenizer_file("byte_bpe_50k.json")))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

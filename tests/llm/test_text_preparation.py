@@ -68,6 +68,17 @@ def test_packing_keeps_every_id_once_and_fills_sequences(docs, ranks):
     assert filled < 1024
 
 
+def test_packed_ids_equal_the_tokenizer_file_with_its_default_settings(spark, ranks):
+    path = bpe.tokenizer_file("byte_bpe_50k.json")
+    texts = [*TEXTS, "a <|endoftext|> b", "a  <|endoftext|>  b<|endoftext|><|endoftext|>c", "<|endoftext|", "<|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack(docs, ranks, added_tokens=bpe.added_tokens_of_file(spark, path)).toPandas()
+    same = Tokenizer.from_file(path)
+    for doc, own in pieces.sort_values("start").groupby("doc_id"):
+        ids = same.encode(texts[doc] or "", add_special_tokens=False).ids + [0]
+        assert b"".join(own.ids) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_the_cheapest_sequence_with_room_gets_the_next_piece():
     doc, _, size, seq, _ = packing.assign(packing.np.array([6, 5, 3, 2]), sequence=8).T
     assert dict(zip(doc.tolist(), size.tolist())) == {0: 6, 1: 5, 2: 3, 3: 2}
