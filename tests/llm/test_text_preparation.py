@@ -12,6 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from screenspark.llm import (backoff_model, bpe, exact_dedup, html_text, line_dedup, near_dups, packing,
                              quality_model, quality_rules, warc)
 from screenspark.session import new_run_folder
@@ -165,6 +166,13 @@ def test_near_duplicates_match_comparing_all_pairs(spark):
         assert r.links == sum(near(r.doc_id, b) and words[b] != words[r.doc_id] for b in firsts.values())
 
 
+def test_one_of_each_keeps_rows_without_id_and_drops_repeated_ones(spark):
+    rows = [(1, prose(1, 50)), (1, prose(1, 50)), (2, prose(1, 50)), (3, prose(2, 50)), (None, prose(3, 50))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)
+
+
 def test_tiles_compare_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(near_dups, "TILE", 5)
     words = prose(5, 400).split()
