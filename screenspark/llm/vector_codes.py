@@ -4,8 +4,8 @@ The nearest entry is found by Orchard's search. Each entry has the list of all e
 A part starts at the list of the entry it had before and walks down it. An entry that is nearer to the
 part becomes the new one, and the walk goes on in that entry's list. The walk ends at an entry more than
 twice as far from the list's owner as the part is, since all further ones are farther from the part, too.
-Entries measured once are marked and not measured again. All parts of a batch walk in step, a few
-entries at a time.
+Entries measured once are marked and not measured again. The parts of a batch that are at the same
+list walk it together, STRIDE entries at a time.
 
 Vectors and entries are integers (see ``vectors``), so distances are exact; ties go to the lower index.
 """
@@ -30,7 +30,7 @@ PARTS = 4
 ENTRIES = 256
 ROUNDS = 4
 #: Entries of a list that are measured at once.
-STRIDE = 8
+STRIDE = 64
 
 
 class Codebook:
@@ -38,41 +38,49 @@ class Codebook:
 
     def __init__(self, entries: np.ndarray):
         self.entries = entries
+        self.norms = (entries ** 2).sum(1)
         between = ((entries[:, None] - entries) ** 2).sum(2)
         self.near = np.argsort(between, axis=1, kind="stable")
         self.gaps = np.take_along_axis(between, self.near, 1)
-        # a list may end within a stride: what follows is the owner itself, infinitely far
-        self.near = np.pad(self.near, ((0, 0), (0, STRIDE)), mode="edge")
-        self.gaps = np.pad(self.gaps, ((0, 0), (0, STRIDE)), constant_values=np.inf)
 
     def search(self, parts: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nearest entry of each part and its squared distance; start: an entry to begin with."""
         best = start.astype(np.int64)
         away = ((parts - self.entries[best]) ** 2).sum(1)
+        norms = (parts ** 2).sum(1)
         seen = np.zeros((len(parts), len(self.entries)), bool)
-        at = np.zeros(len(parts), np.int64)
         live = np.arange(len(parts))
         while len(live):
-            window = at[live, None] + np.arange(STRIDE)
-            owner = best[live, None]
-            reach = self.gaps[owner, window] <= 4 * away[live, None]
-            names = self.near[owner, window]
-            row, col = np.nonzero(reach & ~seen[live[:, None], names])
-            who, name = live[row], names[row, col]
-            seen[who, name] = True
-            found = np.full(window.shape, np.inf)
-            found[row, col] = ((parts[who] - self.entries[name]) ** 2).sum(1)
-            least = found.min(1)
-            # the lowest index among those that are equally near
-            index = np.where(found == least[:, None], names, len(self.entries)).min(1)
-            better = (least < away[live]) | ((least == away[live]) & (index < best[live]))
-            jump = live[better]
-            best[jump], away[jump], at[jump] = index[better], least[better], 0
-            stay = ~better
-            at[live[stay]] += STRIDE
-            live = live[better | reach[:, -1]]
+            live = live[np.argsort(best[live], kind="stable")]
+            owners, first = np.unique(best[live], return_index=True)
+            live = np.concatenate([self._walk(owner, rows, parts, norms, seen, best, away)
+                                   for owner, rows in zip(owners, np.split(live, first[1:]))])
         return best, away
 
+    def _walk(self, owner: int, rows: np.ndarray, parts: np.ndarray, norms: np.ndarray, seen: np.ndarray,
+              best: np.ndarray, away: np.ndarray) -> np.ndarray:
+        """Take these rows down the owner's list; returns those that found a nearer entry, whose list is next."""
+        jumped = [rows[:0]]
+        for at in range(0, len(self.entries), STRIDE):
+            rows = rows[self.gaps[owner, at] <= 4 * away[rows]]
+            if not len(rows):
+                break
+            names = np.sort(self.near[owner, at:at + STRIDE])
+            new = ~seen[np.ix_(rows, names)]
+            names, new = names[new.any(0)], new[:, new.any(0)]
+            if not len(names):
+                continue
+            seen[np.ix_(rows, names)] = True
+            found = norms[rows, None] - 2 * parts[rows] @ self.entries[names].T + self.norms[names]
+            found[~new] = np.inf
+            index = found.argmin(1)  # names ascend, so this is the lowest of those equally near
+            least, index = found[np.arange(len(rows)), index], names[index]
+            better = (least < away[rows]) | ((least == away[rows]) & (index < best[rows]))
+            best[rows[better]], away[rows[better]] = index[better], least[better]
+            jumped.append(rows[better])
+            rows = rows[~better]
+        return np.concatenate(jumped)
+
 
 def assign(state: DataFrame, books: np.ndarray) -> DataFrame:
     """state (id, x, codes, away, ...) with each part's nearest entry in codes, and the summed squared distance in away."""
