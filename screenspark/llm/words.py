@@ -7,12 +7,14 @@ its bytes, so keys of all words of a slice come out of one cumulative sum.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+LONG_RUN = 128
 _BASE = np.uint64(0x9E3779B97F4A7C17)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C17, -1, 1 << 64))
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -42,13 +44,20 @@ def _power(base: np.uint64, n: int) -> np.ndarray:
 
 
 def run_keys(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit key for each run codes[start:end] of byte codes."""
+    """A 64-bit key for each run codes[start:end] of byte codes.
+
+    Rolling sums modulo 2 ** 64 are equal for some different runs of hundreds of bytes, whatever their
+    base, so the few runs longer than LONG_RUN get a digest of their bytes.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_BYTE[codes] * _power(_BASE, len(codes)), out=sums[1:])
     found = (sums[ends] - sums[starts]) * _power(_INVERSE, len(codes))[starts]
-    return mixed(found + (ends - starts).astype(np.uint64))
+    keys = mixed(found + (ends - starts).astype(np.uint64))
+    for i in np.flatnonzero(ends - starts > LONG_RUN).tolist():
+        keys[i] = int.from_bytes(hashlib.blake2b(codes[starts[i]:ends[i]], digest_size=8).digest(), "little")
+    return keys
 
 
 class Words:
