@@ -36,7 +36,7 @@ from screenspark.session import cut_lineage
 WINDOW = 20
 ANCHOR = 5
 #: Passages of one anchor that may go to one shard, and about how many a shard holds.
-SHARED = 20_000
+SHARED = 150_000
 SHARD = 100_000
 _BITS = np.uint64(32)
 
@@ -83,32 +83,32 @@ def strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def anchored(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """(id, start, windows, anchor) of every passage of docs (id, text); start counts words."""
+    """(_id, start, windows, anchor) of every passage of docs (_id, _text); start counts words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = column(batch, "id")
-            for first, _, data, offsets in slices(column(batch, "text")):
+            ids = column(batch, "_id")
+            for first, _, data, offsets in slices(column(batch, "_text")):
                 words = Words(data, offsets, lower=False)
                 start, windows, anchor = passages(words, window)
                 doc = np.searchsorted(words.bounds, start, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(first + doc)), pa.array((start - words.bounds[doc]).astype(np.int32)),
                      pa.array(windows.astype(np.int32)), pa.array(anchor.view(np.int64))],
-                    ["id", "start", "windows", "anchor"])
+                    ["_id", "start", "windows", "anchor"])
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, start int, windows int, anchor long")
+    kind = docs.schema["_id"].dataType.simpleString()
+    return docs.mapInArrow(run, f"_id {kind}, start int, windows int, anchor long")
 
 
 def with_words(docs: DataFrame, found: DataFrame, window: int = WINDOW) -> DataFrame:
-    """found (id, start, windows, anchor) with the words of each passage, joined by one space."""
-    lists = found.groupBy("id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("found"))
-    schema = found.select("id", "start", "windows", "anchor", F.lit("").alias("words")).schema
+    """found (_id, start, windows, anchor) with the words of each passage, joined by one space."""
+    lists = found.groupBy("_id").agg(F.collect_list(F.struct("start", "windows", "anchor")).alias("found"))
+    schema = found.select("_id", "start", "windows", "anchor", F.lit("").alias("words")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in slices(column(batch, "text")):
+            for first, end, data, offsets in slices(column(batch, "_text")):
                 words = Words(data, offsets, lower=False)
                 rows = batch.slice(first, end - first)
                 each = column(rows, "found")
@@ -116,17 +116,17 @@ def with_words(docs: DataFrame, found: DataFrame, window: int = WINDOW) -> DataF
                 start, windows, anchor = each.flatten().flatten()
                 texts = strings(*joined(words, words.bounds[doc] + start.to_numpy(), windows.to_numpy() + window - 1))
                 yield pa.RecordBatch.from_arrays(
-                    [column(rows, "id").take(pa.array(doc)), start, windows, anchor, texts], schema.names)
+                    [column(rows, "_id").take(pa.array(doc)), start, windows, anchor, texts], schema.names)
 
-    return docs.join(lists, "id").select("id", "text", "found").mapInArrow(run, schema)
+    return docs.join(lists, "_id").select("_id", "_text", "found").mapInArrow(run, schema)
 
 
 def searched(shard: pa.Table, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
     """Windows of a shard's passages that start earlier, too: row of the passage, and window in it.
 
-    shard: (id, start, windows, anchor, words), ordered by id and start.
+    shard: (_id, start, windows, anchor, words), ordered by id and start.
     """
-    ids, start, windows = (shard.column(c).to_numpy() for c in ("id", "start", "windows"))
+    ids, start, windows = (shard.column(c).to_numpy() for c in ("_id", "start", "windows"))
     names = shard.column("words").combine_chunks().dictionary_encode()
     which = names.indices.to_numpy()
     _, first = np.unique(which, return_index=True)  # of equal passages the earliest is in the index
@@ -152,8 +152,7 @@ def searched(shard: pa.Table, window: int = WINDOW) -> tuple[np.ndarray, np.ndar
 
 
 def repeats(docs: DataFrame, window: int = WINDOW, shared: int = SHARED, shard: int = SHARD) -> DataFrame:
-    """(id, start, length) of word runs in docs (id, text) that stand earlier, too; they may overlap."""
-    docs = docs.where("id IS NOT NULL")
+    """(_id, start, length) of word runs in docs (_id, _text) that stand earlier, too; they may overlap. No id is null."""
     found = anchored(docs, window)
     counts = cut_lineage(found.groupBy("anchor").count().where("count > 1"))
     total = counts.where(F.col("count") <= shared).agg(F.sum("count")).first()[0] or 0
@@ -163,7 +162,7 @@ def repeats(docs: DataFrame, window: int = WINDOW, shared: int = SHARED, shard:
         held = [b for b in batches if len(b)]
         if not held:
             return
-        rows = pa.Table.from_batches(held).sort_by([("id", "ascending"), ("start", "ascending")])
+        rows = pa.Table.from_batches(held).sort_by([("_id", "ascending"), ("start", "ascending")])
         row, inner = searched(rows, window)
         order = np.lexsort((inner, row))
         row, inner = row[order], inner[order]
@@ -171,40 +170,43 @@ def repeats(docs: DataFrame, window: int = WINDOW, shared: int = SHARED, shard:
         first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(inner, prepend=-2) != 1))
         count = np.diff(np.append(first, len(row)))
         at = rows.column("start").to_numpy()[row[first]] + inner[first]
-        out = pa.Table.from_arrays([rows.column("id").take(pa.array(row[first])), pa.array(at.astype(np.int32)),
-                                    pa.array((count + window - 1).astype(np.int32))], ["id", "start", "length"])
+        out = pa.Table.from_arrays([rows.column("_id").take(pa.array(row[first])), pa.array(at.astype(np.int32)),
+                                    pa.array((count + window - 1).astype(np.int32))], ["_id", "start", "length"])
         yield from out.combine_chunks().to_batches()
 
-    kind = docs.schema["id"].dataType.simpleString()
+    kind = docs.schema["_id"].dataType.simpleString()
     dealt = with_words(docs, found.where(F.col("count") <= shared), window).repartition(total // shard + 1, "anchor")
-    runs = dealt.mapInArrow(run, f"id {kind}, start int, length int")
+    runs = dealt.mapInArrow(run, f"_id {kind}, start int, length int")
     if not counts.where(F.col("count") > shared).head(1):
         return runs
     single = found.where(F.col("count") > shared).select(
-        "id", F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1)).alias("start"),
+        "_id", F.explode(F.sequence("start", F.col("start") + F.col("windows") - 1)).alias("start"),
         F.lit(1).alias("windows"), "anchor")
-    place = F.struct("id", "start")
+    place = F.struct("_id", "start")
     each = cut_lineage(with_words(docs, single, window).select(place.alias("place"), F.unhex(F.sha2("words", 256)).alias("words")))
     earliest = small_side(cut_lineage(each.groupBy("words").agg(F.min("place").alias("earliest"), F.count("*").alias("n"))
                                       .where("n > 1").drop("n")), limit=100_000)
     return runs.unionByName(each.join(earliest, "words").where("place > earliest").select(
-        "place.id", "place.start", F.lit(window).alias("length")))
+        "place._id", "place.start", F.lit(window).alias("length")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:
     """docs with the kept words of each text, joined by one space, and n_words and n_removed."""
-    plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    spans = repeats(plain, window).groupBy(F.col("id").alias(id_col)).agg(
-        F.collect_list(F.struct("start", "length")).alias("spans"))
-    rest = docs.drop("n_words", "n_removed", "spans")
+    rest = docs.drop("n_words", "n_removed").withColumnsRenamed({id_col: "_id", text_col: "_text"})
+    known = rest.where("_id IS NOT NULL")
+    # both joins with the texts read them in the same form, so that they are shuffled once
+    spans = repeats(known.select("_id", "_text"), window).groupBy("_id").agg(
+        F.collect_list(F.struct("start", "length")).alias("_spans"))
+    found = known.join(spans, "_id", "left")
+    found = found.unionByName(rest.where("_id IS NULL"), allowMissingColumns=True)
     schema = rest.withColumns({"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in slices(column(batch, text_col)):
+            for first, end, data, offsets in slices(column(batch, "_text")):
                 words = Words(data, offsets, lower=False)
                 rows = batch.slice(first, end - first)
-                each = column(rows, "spans")
+                each = column(rows, "_spans")
                 doc = np.repeat(np.arange(len(rows)), each.value_lengths().fill_null(0).to_numpy())
                 start, length = (x.to_numpy() for x in each.flatten().flatten())
                 edge = np.zeros(len(words.keys) + 1, np.int64)
@@ -214,12 +216,12 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 upto = np.searchsorted(kept, words.bounds)
                 data, ends = joined(words, kept, np.ones(len(kept), np.int64))
                 count = np.diff(words.bounds)
-                new = {text_col: strings(data, np.append(0, ends)[upto[1:]]), "n_words": pa.array(count),
+                new = {"_text": strings(data, np.append(0, ends)[upto[1:]]), "n_words": pa.array(count),
                        "n_removed": pa.array(count - np.diff(upto))}
                 yield pa.RecordBatch.from_arrays([new[c] if c in new else column(rows, c) for c in schema.names],
                                                  schema.names)
 
-    return rest.join(spans, id_col, "left").mapInArrow(run, schema)
+    return found.mapInArrow(run, schema).withColumnsRenamed({"_id": id_col, "_text": text_col})
 
 
 def trimmed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
