@@ -48,8 +48,10 @@ def largest_remainder(size: int, counts: dict) -> dict:
 
 def split_quotas(counts: dict, test: float = 0.1, val: float = 0.1) -> tuple[dict, dict]:
     n = sum(counts.values())
-    n_test = math.ceil(test * n)
-    n_val = math.ceil(val / (1 - test) * (n - n_test))
+    # whole fractions: 0.1 / 0.9 of 63 is 7, not a little more
+    test_share, val_share = Fraction(str(test)), Fraction(str(val))
+    n_test = math.ceil(test_share * n)
+    n_val = math.ceil(val_share / (1 - test_share) * (n - n_test))
     t = largest_remainder(n_test, counts)
     rest = {c: counts[c] - t[c] for c in counts}
     v = largest_remainder(n_val, rest)

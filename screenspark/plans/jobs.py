@@ -21,12 +21,17 @@ from screenspark.operators import features as fe
 from screenspark.operators import models as mo
 from screenspark.operators import splits as sp
 from screenspark.operators import tuning as tu
-from screenspark.plans.common import labelled_predictions, labelled_records, load_records
+from screenspark.plans.common import labelled_records, load_predictions, load_records, read_table
+from screenspark.plans.models import score_records
 from screenspark.plans.prepare import prepare_corpus
 from screenspark.session import new_run_folder
 
 TARGET = 0.95
 SEED = 42
+#: The run that scored every record, each in its split.
+SPLIT_RUN = 5000
+#: Scores from which each kind of model takes a record for relevant by default; cosine has a setting of its own.
+DEFAULT_CUTS = {"cnb": 0.5, "logreg": 0.5, "svm": 0.0}
 METRIC_COLUMNS = ["true_positives", "false_positives", "true_negatives", "false_negatives",
                   "precision", "recall", "f1", "f2"]
 
@@ -74,18 +79,32 @@ def two_mode_report(scored: DataFrame, group: list[str], label: str, score: str,
     return bal.unionByName(hr).join(areas, group, "left").join(wss, group, "left")
 
 
-def holdout_eval(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test-split metrics of every stored run, at its default and its high-recall decisions.
+def holdout_eval(spark: SparkSession, data_dir: str, split_run: int = SPLIT_RUN) -> DataFrame:
+    """Every stored model on the test records, at its own decision and at its high-recall threshold.
 
-    The high-recall decision is the one recorded with the run, so the
-    threshold chosen on validation rows is never retuned on test rows.
+    The threshold is chosen on validation records and never retuned; a model without relevant ones has no
+    high-recall row. A record's split is the one that run ``split_run`` scored it in.
     """
-    test = (labelled_predictions(spark, data_dir, (F.col("split") == "test") & F.col("probability").isNotNull())
-            .withColumn("hr", F.col("high_recall_pred") == 1))
-    out = two_mode_report(test, ["run_id"], "true_label", "probability", "predicted_label", "hr")
     folder = new_run_folder(spark, "holdout_eval")
-    out.write.parquet(folder)
-    return spark.read.parquet(folder).select("run_id", "mode", "rows", *METRIC_COLUMNS, "roc_auc", "wss")
+    records = labelled_records(spark, data_dir)
+    split = load_predictions(spark, data_dir, F.col("run_id") == split_run).select("record_id", "split")
+    scored = score_records(records, read_table(spark, data_dir, "models"), read_table(spark, data_dir, "model_terms"))
+    scored.select("model_id", "record_id", F.round("score", 9).alias("score"), "decision").join(
+        records.select("record_id", "relevant"), "record_id").join(split, "record_id").write.parquet(f"{folder}/scores")
+    report_holdout(spark.read.parquet(f"{folder}/scores")).write.parquet(f"{folder}/summary")
+    return spark.read.parquet(f"{folder}/summary")
+
+
+def report_holdout(scored: DataFrame) -> DataFrame:
+    """A row per model and mode from scored (model_id, record_id, relevant, split, score, decision)."""
+    points = ev.pr_points(ev.score_points(scored.where("split = 'val'"), ["model_id"], "relevant", "score"))
+    thresholds = ev.threshold_highest(points, ["model_id"], TARGET).select("model_id", "threshold")
+    test = scored.where("split = 'test'").join(thresholds, "model_id", "left")
+    report = two_mode_report(test.withColumn("high", F.col("score") >= F.col("threshold")), ["model_id"], "relevant",
+                             "score", "decision", "high")
+    return report.join(thresholds, "model_id", "left").select(
+        "model_id", "mode", F.when(F.col("mode") == "high_recall", F.col("threshold")).alias("threshold"),
+        "rows", *METRIC_COLUMNS, "roc_auc", "wss")
 
 
 def split_counts(docs: DataFrame, n_max: int) -> DataFrame:
@@ -113,13 +132,13 @@ def fit_text_model(counts: DataFrame, labels: DataFrame, train_ids: DataFrame, k
     elif kind == "cosine":
         weights = mo.centroid(train_feats, train_labels, key=("term",))
     else:
-        raise ValueError(f"closed-form model kinds are cnb and cosine, not {kind}")
+        weights = mo.fit_linear(train_feats, sp.class_weights(train_labels), vocab, kind).withColumnRenamed("feature", "term")
     return vocab, weights, feats
 
 
 def score_rows(feats: DataFrame, weights: DataFrame, rows: DataFrame, kind: str,
                max_features: int, threshold: float = 0.1) -> DataFrame:
-    """(record_id, relevant, margin, score, decision) for the given rows."""
+    """(record_id, relevant, margin, score, decision) for the given rows. A weight without a term is the intercept."""
     f = feats.join(rows.select("record_id"), "record_id", "left_semi")
     dots = mo.dot_scores(f, weights, key=("term",), known_max=max_features)
     out = rows.join(dots.select("record_id", "dot", "x2", "w2"), "record_id", "left")
@@ -130,8 +149,10 @@ def score_rows(feats: DataFrame, weights: DataFrame, rows: DataFrame, kind: str,
         score = mo.cosine(dot, F.coalesce("x2", F.lit(0.0)), F.col("w2_all"))
         return out.select("record_id", "relevant", dot.alias("margin"), score.alias("score"),
                           (score >= threshold).alias("decision"))
-    return out.select("record_id", "relevant", dot.alias("margin"), mo.sigmoid(dot).alias("score"),
-                      (dot > 0).alias("decision"))
+    intercept = weights.where("term IS NULL").first()
+    margin = dot + F.lit(intercept["coefficient"] if intercept else 0.0)
+    return out.select("record_id", "relevant", margin.alias("margin"),
+                      (margin if kind == "svm" else mo.sigmoid(margin)).alias("score"), (margin > 0).alias("decision"))
 
 
 def run_experiment(docs: DataFrame, split: DataFrame, folder: str, kind: str = "cnb",
@@ -148,7 +169,9 @@ def run_experiment(docs: DataFrame, split: DataFrame, folder: str, kind: str = "
     labels = docs.select("record_id", "relevant")
     train_ids = split.filter(F.col("split") == "train").select("record_id")
     val = split.filter(F.col("split") == "val").select("record_id").join(labels, "record_id")
-    counts = counts if counts is not None else split_counts(docs, text.ngram_max)
+    if counts is None:
+        split_counts(docs, text.ngram_max).write.parquet(f"{folder}/counts")
+        counts = spark.read.parquet(f"{folder}/counts")
     vocab, weights, feats = fit_text_model(counts, labels, train_ids, kind, text, alpha, norm)
     weights.write.parquet(f"{folder}/model/weights")
     vocab.write.parquet(f"{folder}/model/vocabulary")
@@ -165,19 +188,21 @@ def run_experiment(docs: DataFrame, split: DataFrame, folder: str, kind: str = "
     settings = {"model": kind, **asdict(text), "target_recall": target}
     if kind == "cnb":
         settings.update(alpha=alpha, norm=norm)
-    else:
+    elif kind == "cosine":
         settings.update(cos_threshold=cos_threshold)
+    else:
+        settings.update(c=1.0)
     out = report.select(
         "mode", F.lit(kind).alias("model"),
         F.when(F.col("mode") == "high_recall", F.lit(threshold)).otherwise(
-            F.lit(0.5 if kind == "cnb" else cos_threshold)).cast("double").alias("threshold"),
+            F.lit(DEFAULT_CUTS.get(kind, cos_threshold))).cast("double").alias("threshold"),
         *METRIC_COLUMNS, "roc_auc", "wss", F.lit(json.dumps(settings, sort_keys=True)).alias("settings"))
     out.coalesce(1).write.json(f"{folder}/metrics")
     return spark.read.schema(out.schema).json(f"{folder}/metrics")
 
 
 def experiment_run(spark: SparkSession, data_dir: str, kind: str = "cnb") -> DataFrame:
-    """One screening experiment on the prepared labelled corpus (seeded 80/10/10 split)."""
+    """One screening experiment on the prepared labelled corpus (seeded 80/10/10 split). kind: cnb, cosine, logreg or svm."""
     docs = prepared_labelled(spark, data_dir)
     split = sp.stratified_split(docs.select("record_id", "relevant"), SEED)
     folder = new_run_folder(spark, "experiment_run")
@@ -283,52 +308,6 @@ def model_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
                          "mean_test_precision", "rank", "best", "high_recall")
 
 
-# Reference SQL (DuckDB dialect).
-
-HOLDOUT_EVAL_SQL = """
-WITH p AS (SELECT DISTINCT run_id, record_id, true_label, predicted_label, probability, high_recall_pred
-           FROM predictions
-           WHERE split = 'test' AND true_label IS NOT NULL AND probability IS NOT NULL),
-c AS (SELECT run_id, count(*) AS rows,
-             count(*) FILTER (WHERE true_label AND predicted_label) AS b_tp,
-             count(*) FILTER (WHERE NOT true_label AND predicted_label) AS b_fp,
-             count(*) FILTER (WHERE NOT true_label AND NOT predicted_label) AS b_tn,
-             count(*) FILTER (WHERE true_label AND NOT predicted_label) AS b_fn,
-             count(*) FILTER (WHERE true_label AND high_recall_pred = 1) AS h_tp,
-             count(*) FILTER (WHERE NOT true_label AND high_recall_pred = 1) AS h_fp,
-             count(*) FILTER (WHERE NOT true_label AND high_recall_pred <> 1) AS h_tn,
-             count(*) FILTER (WHERE true_label AND high_recall_pred <> 1) AS h_fn,
-             count(high_recall_pred) AS h_known
-      FROM p GROUP BY run_id),
-modes AS (SELECT run_id, 'balanced' AS mode, rows, b_tp AS tp, b_fp AS fp, b_tn AS tn, b_fn AS fn FROM c
-          UNION ALL
-          SELECT run_id, 'high_recall', rows, h_tp, h_fp, h_tn, h_fn FROM c WHERE h_known > 0),
-m AS (SELECT *, CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) ELSE 0 END AS precision,
-             CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) ELSE 0 END AS recall FROM modes),
-tot AS (SELECT run_id, count(*) FILTER (WHERE true_label) AS P, count(*) FILTER (WHERE NOT true_label) AS Q
-        FROM p GROUP BY run_id),
-ps AS (SELECT run_id, probability AS threshold, count(*) FILTER (WHERE true_label) AS pos,
-              count(*) FILTER (WHERE NOT true_label) AS neg FROM p GROUP BY run_id, probability),
-pts AS (SELECT ps.run_id, threshold, pos, neg, P, Q, P + Q AS n,
-               sum(pos) OVER w AS tp, sum(neg) OVER w AS fp
-        FROM ps JOIN tot USING (run_id)
-        WINDOW w AS (PARTITION BY ps.run_id ORDER BY threshold DESC
-                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-areas AS (SELECT run_id,
-                 CASE WHEN max(P) > 0 AND max(Q) > 0
-                      THEN sum(neg * (tp + tp - pos) / 2.0) / (max(P) * max(Q)) END AS roc_auc,
-                 coalesce(greatest(max(CASE WHEN P > 0 AND tp::DOUBLE / P >= 0.95
-                                            THEN (n - tp - fp)::DOUBLE / n - (1 - tp::DOUBLE / P) END), 0), 0)
-                   AS wss
-          FROM pts GROUP BY run_id)
-SELECT m.run_id, mode, rows, tp AS true_positives, fp AS false_positives, tn AS true_negatives,
-       fn AS false_negatives, precision, recall,
-       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1,
-       CASE WHEN precision + recall > 0 THEN 5 * precision * recall / (4 * precision + recall) ELSE 0 END AS f2,
-       roc_auc, wss
-FROM m JOIN areas USING (run_id)"""
-
-
 # -- ablation over variants ---------------------------------------------------
 
 ABLATION_MODELS = ("cnb", "cosine")
@@ -356,7 +335,6 @@ def ablation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     The split is drawn once and n-grams are counted once per normalization at
     the widest range; each variant filters them to its own range.
     """
-    from screenspark.plans.common import read_table
     docs = prepared_labelled(spark, data_dir)
     folder = new_run_folder(spark, "ablation_matrix")
     sp.stratified_split(docs.select("record_id", "relevant"), SEED).write.parquet(f"{folder}/split")
@@ -428,7 +406,6 @@ def smote_search(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     SMOTE runs on each fold's training rows only, after that fold's own
     vocabulary is fitted, so no held-out row shapes a synthetic row.
     """
-    from screenspark.plans.common import read_table
     docs = prepared_labelled(spark, data_dir)
     split = sp.stratified_split(docs.select("record_id", "relevant"), SEED)
     folder = new_run_folder(spark, "smote_search")

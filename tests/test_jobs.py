@@ -14,18 +14,37 @@ from screenspark.plans.common import load_predictions, load_records
 from helpers import assert_same, duck
 
 
-def test_holdout_eval_matches_reference_sql(spark, sf01):
-    assert_same(plan.holdout_eval(spark, sf01), duck(sf01, plan.HOLDOUT_EVAL_SQL), tol=1e-9)
-
-
-def test_experiment_run_laws(spark, sf01):
-    out = {r.mode: r for r in plan.experiment_run(spark, sf01).collect()}
+def test_holdout_eval_laws(spark, sf01):
+    got = plan.holdout_eval(spark, sf01).toPandas()
+    assert len(got) == 12 and got.groupby("model_id")["mode"].nunique().eq(2).all()
+    counts = got.true_positives + got.false_positives + got.true_negatives + got.false_negatives
+    assert (counts == got.rows).all() and got.groupby("model_id")[["rows", "roc_auc", "wss"]].nunique().eq(1).all().all()
+    assert (got.threshold.isna() == (got["mode"] == "balanced")).all()
+
+
+def test_test_labels_never_move_the_threshold(spark):
+    # made-up scores of one model, and of one without relevant validation records
+    rows = [(m, i, i % 3 == 0 and (m == 1 or i >= 20), "val" if i < 20 else "test", i / 40, i > 20)
+            for m in (1, 2) for i in range(40)]
+    scored = spark.createDataFrame(
+        rows, "model_id long, record_id long, relevant boolean, split string, score double, decision boolean")
+    turned = scored.withColumn("relevant", F.when(F.col("split") == "test", ~F.col("relevant")).otherwise(F.col("relevant")))
+    for one in (scored, turned):
+        got = {(r.model_id, r.mode): r for r in plan.report_holdout(one).collect()}
+        assert set(got) == {(1, "balanced"), (1, "high_recall"), (2, "balanced")}
+        assert got[1, "high_recall"].threshold == 0.0 and got[1, "high_recall"].rows == 20
+
+
+@pytest.mark.parametrize("kind, cut", [("cnb", 0.5), ("svm", 0.0), ("logreg", 0.5), ("cosine", 0.1)])
+def test_experiment_run_laws(spark, sf01, kind, cut):
+    out = {r.mode: r for r in plan.experiment_run(spark, sf01, kind).collect()}
     docs = plan.prepared_labelled(spark, sf01)
     split = sp.stratified_split(docs.select("record_id", "relevant"), plan.SEED)
     n_val = split.filter(F.col("split") == "val").count()
     for r in out.values():
         assert r.true_positives + r.false_positives + r.true_negatives + r.false_negatives == n_val
     assert out["high_recall"].recall >= 0.95
+    assert out["balanced"].threshold == cut and out["balanced"].model == kind
 
 
 def test_held_out_text_does_not_change_model(spark):
