@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from screenspark.llm.quality_rules import WORDS
 
+#: No part of a tag outside quotes holds a "<", and nothing is tried twice: unclosed tags cost no more than other text.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|select|textarea|title|object)\b[^>]*>"
-    r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|select|textarea|title|object)\b[^<>]*+>"
+    r".*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^<>]*+>", re.I | re.S)
 BLOCKS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
     "figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table "
@@ -38,22 +39,42 @@ BLOCKS = frozenset(
 #: Blocks that hold other blocks; only these are tracked from opening to closing tag.
 HOLDERS = BLOCKS - frozenset("p hr h1 h2 h3 h4 h5 h6 html body".split())
 BOILERPLATE = frozenset("nav footer aside form button menu dialog fieldset".split())
-HINT = re.compile(
-    r"(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*[\s_-])?(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banners?|cookies?|"
-    r"consent|gdpr|notices?|alerts?|newsletter|subscribe|subscription|signup|popup|modal|shar(?:e|ing)|social|"
-    r"side-?bar|widgets?|related|recommend\w*|menu|nav\w*|breadcrumbs?|pagination|pager|masthead|footer|"
-    r"comments?|commentlist|disqus|replies|respond|toolbar|login|search|complementary|contentinfo)"
-    r"(?:[\s_-][^\"'>]*)?(?:[\"'>]|$)", re.I)
+#: Names of elements that are boilerplate, alone or together with words about their form or place.
+NAMES = re.compile(
+    r"ads?|advert\w*|adsense|sponsor\w*|promo\w*|banners?|cookies?|consent|gdpr|notices?|alerts?|newsletter|subscribe|"
+    r"subscription|signup|popup|modal|shar(?:e|ing)|social|sidebar|widgets?|related|recommend\w*|menu|nav\w*|breadcrumbs?|"
+    r"pagination|pager|masthead|footer|comments?|commentlist|disqus|replies|respond|toolbar|login|search|complementary|"
+    r"contentinfo")
+FORMS = frozenset(
+    "area articles bar block body bottom box button buttons card cards col column container content center entry feed form "
+    "global group header holder icons image info inline inner item items law left link links list main media message "
+    "module outer page panel popular post posts primary reader region right row secondary section side site slot stories "
+    "text thread top unit user wrap wrapper".split())
+ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 #: Class names such as has-sidebar tell what is inside or beside an element, not what it is.
-ABOUT_OTHERS = re.compile(r"(?<![\w-])(?:has|with|without|no)[_-][\w-]+", re.I)
+ABOUT_OTHERS = frozenset("has with without no".split())
 #: Scripts that put no spaces between words; two characters count as a word.
 UNSPACED = re.compile(r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+HEADING = re.compile("h[1-6]")
 LONG_WORDS = 10
 STOP_DENSITY = 0.15
 LINK_DENSITY = 0.5
 _STOP = frozenset(WORDS)
 
 
+def marked(attributes: str) -> bool:
+    """Whether a class, id or role names boilerplate: related-posts does, related-work and social-science don't."""
+    for found in ATTRIBUTE.finditer(attributes):
+        for name in "".join(filter(None, found.groups())).lower().split():
+            parts = [p for p in re.split(r"[_-]+", name) if p and not p.isdigit()]
+            if not parts or parts[0] in ABOUT_OTHERS:
+                continue
+            named = [bool(NAMES.fullmatch(p)) for p in parts]
+            if NAMES.fullmatch("".join(parts)) or any(named) and all(n or p in FORMS for n, p in zip(named, parts)):
+                return True
+    return False
+
+
 @dataclass
 class Frame:
     """A container marked as boilerplate; certain: by its tag; whole: it has a page's heading, menu or main element."""
@@ -79,6 +100,7 @@ class Block:
     text: str
     linked: int
     place: Place
+    heading: bool = False
     size: int = 0
     good: bool | None = None
 
@@ -87,7 +109,7 @@ def blocks_of(source: str) -> list[Block]:
     blocks: list[Block] = []
     held: list[tuple[str, Place]] = [("", Place())]
     parts: list[str] = []
-    in_link, linked, at, sections = False, 0, 0, 0
+    in_link, linked, at, sections, heading = False, 0, 0, 0, False
 
     def text(upto: int) -> None:
         nonlocal linked
@@ -102,7 +124,7 @@ def blocks_of(source: str) -> list[Block]:
         if parts:
             words = " ".join("".join(parts).split())
             if words:
-                blocks.append(Block(words, linked, held[-1][1]))
+                blocks.append(Block(words, linked, held[-1][1], heading))
             parts.clear()
         linked = 0
 
@@ -119,7 +141,7 @@ def blocks_of(source: str) -> list[Block]:
                 parts.append(" ")
                 continue
             close()
-            in_link = False
+            in_link, heading = False, HEADING.fullmatch(tag) is not None and not m[2]
             if tag in ("h1", "main", "nav"):
                 for frame in held[-1][1].frames:
                     frame.whole = True
@@ -132,7 +154,7 @@ def blocks_of(source: str) -> list[Block]:
                 continue
             outer = held[-1][1]
             certain = tag in BOILERPLATE and tag != "form" or tag == "header" and not outer.article
-            hinted = bool(m[4] and HINT.search(m[4]) and HINT.search(ABOUT_OTHERS.sub("", m[4])))
+            hinted = marked(m[4])
             place = replace(outer, loose=False)
             if certain or hinted or tag == "form":
                 place.frames += (Frame(certain, tag == "form" and not hinted),)
@@ -161,6 +183,10 @@ def decide(blocks: list[Block]) -> None:
     for b, stops, n in dense:
         if not listed or stops >= STOP_DENSITY * n:
             b.good = True
+    for b, after in zip(blocks, blocks[1:]):
+        # the heading of a text may be a link to it
+        if b.heading and b.good is False and after.good and after.place.section == b.place.section:
+            b.good = None
 
 
 def without_boilerplate(blocks: list[Block]) -> list[Block]:
