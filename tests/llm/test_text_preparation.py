@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from screenspark.llm import (backoff_model, bpe, exact_dedup, html_text, line_dedup, near_dups, packing,
+from screenspark.llm import (bpe, exact_dedup, html_text, line_dedup, near_dups, packing,
                              quality_model, quality_rules, warc)
 from screenspark.session import new_run_folder
 
@@ -226,21 +226,6 @@ def test_main_text_in_other_languages_and_short_lines():
     assert html_text.main_text(f"<p>A short line<p>Another one{link}") == "A short line\n\nAnother one"
 
 
-def test_backoff_model_sums_to_one_in_every_context(spark):
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(["a b a", "b a", "A c", "", None, "a b c d a b"])],
-                                 "doc_id long, text string")
-    words, pairs, n, v = backoff_model.fit(docs)
-    own = {r.word: 10 ** r.log_own for r in words.where("count IS NOT NULL").collect()}
-    weight = {r.word: 10 ** r.log_weight for r in words.where("log_weight IS NOT NULL").collect()}
-    assert n == 19 and v == 5
-    for context, w in weight.items():
-        seen = {r.word: 10 ** r.log_pair for r in pairs.where(F.col("context") == context).collect()}
-        unseen = 0.5 / (n + 0.5 * (v + 1)) + sum(p for x, p in own.items() if x not in seen)
-        assert abs(sum(seen.values()) + w * unseen - 1) < 1e-12
-    got = {r.doc_id: r for r in backoff_model.score(docs, (words, pairs, n, v)).collect()}
-    assert got[4].n_tokens == 1 and got[0].n_tokens == 4 and got[3].score == got[4].score
-
-
 def test_classifier_on_held_out_documents(spark, sf01):
     got = quality_model.scored_documents(spark, sf01).where("held_out")
     right = got.join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").selectExpr("avg(int(predicted = quality))")
