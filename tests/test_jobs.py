@@ -145,3 +145,15 @@ def test_stream_equals_batch_scoring_and_resumes(spark, sf001, tmp_path):
     want = batch.join(load_records(spark, sf001).select("record_id", "topic_id"), "record_id").select(
         "record_id", "topic_id", "score", F.col("high_recall").alias("decision"))
     assert_same(spark.createDataFrame(first), want.toPandas(), tol=1e-12)
+
+
+def test_settings_searched_together_score_as_alone(spark):
+    rows = [(i, i % 3 == 0, f"w{i % 5} w{i % 4} trial of w{i % 7}" + " study" * (i % 3 == 0)) for i in range(40)]
+    docs = spark.createDataFrame(rows, "record_id long, relevant boolean, text string")
+    folds = docs.selectExpr("record_id", "relevant", "cast(record_id % 2 as int) AS fold")
+    texts = [tu.TextSetting(1, 1.0, 6, 1), tu.TextSetting(1, 1.0, 12, 1), tu.TextSetting(2, 0.9, 12, 2)]
+    models = [tu.NbSetting(0.5, False), tu.NbSetting(1.0, True)]
+    both = {(r.tcfg, r.mcfg, r.record_id): r.margin for r in tu.cv_scores(docs, folds, 2, texts, models).collect()}
+    assert len(both) == 40 * 6
+    for r in tu.cv_scores(docs, folds, 2, texts[1:2], models[1:]).collect():
+        assert abs(r.margin - both[1, 1, r.record_id]) < 1e-12
