@@ -99,3 +99,16 @@ def test_lemmatize_empty_lexicon(spark):
     lex = spark.createDataFrame([], "form string, lemma string")
     got = {r.record_id: r.normalized_text for r in plan.lemmatize(docs, lex).collect()}
     assert got == {1: "a b c", 2: ""}
+
+
+def test_counts_within_rows_equal_grouped_counts_in_little_memory(spark):
+    # made-up texts: repeated words, no words, no text, letters beyond ASCII
+    docs = spark.createDataFrame([(1, "Aa bb aa BB aa"), (2, ""), (3, None), (4, "zz"), (5, "Ärzte x_ ٣٣ ärzte x_")],
+                                 "record_id long, text string")
+    for n in (1, 3):
+        found = {tuple(r) for r in fe.counts_within_rows(docs, n_max=n).collect()}
+        assert found == {tuple(r) for r in fe.ngram_counts(docs, n_max=n).collect()}
+    assert fe.counts_within_rows(docs.limit(0)).count() == 0
+    # no aggregate holds the terms of a whole task
+    plan = fe.counts_within_rows(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
