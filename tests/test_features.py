@@ -112,3 +112,16 @@ def test_counts_within_rows_equal_grouped_counts_in_little_memory(spark):
     # no aggregate holds the terms of a whole task
     plan = fe.counts_within_rows(docs)._jdf.queryExecution().executedPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_tfidf_within_rows_equals_tfidf(spark):
+    # made-up records, one without known terms
+    docs = spark.createDataFrame([(1, "aa bb aa cc"), (2, "bb cc bb cc"), (3, "zz"), (4, None), (5, "cc aa bb")],
+                                 "record_id long, text string")
+    counts = fe.ngram_counts(docs)
+    vocab = fe.fit_vocabulary(counts, 5, 2, 1.0, 6)
+    want = {(r.record_id, r.term, r.idx): r.value for r in fe.tfidf(counts, vocab).collect()}
+    vectors = fe.tfidf_vectors(docs, vocab)
+    got = {(r.record_id, r.term, r.idx): r.value for r in fe.entries(vectors, vocab).collect()}
+    assert vectors.count() == 5 and set(got) == set(want)
+    assert all(abs(got[key] - want[key]) < 1e-12 for key in want)

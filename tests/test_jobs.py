@@ -10,6 +10,7 @@ from screenspark.plans import jobs as plan
 from screenspark.plans import models as mp
 from screenspark.plans import sinks, streaming
 from screenspark.plans.common import load_predictions, load_records
+from screenspark.session import output_root
 
 from helpers import assert_same, duck
 
@@ -157,3 +158,15 @@ def test_settings_searched_together_score_as_alone(spark):
     assert len(both) == 40 * 6
     for r in tu.cv_scores(docs, folds, 2, texts[1:2], models[1:]).collect():
         assert abs(r.margin - both[1, 1, r.record_id]) < 1e-12
+
+
+def test_cross_validation_stores_a_row_per_record(spark):
+    # made-up records
+    docs = spark.createDataFrame([(i, i % 3 == 0, f"w{i % 5} w{i % 4} trial") for i in range(40)],
+                                 "record_id long, relevant boolean, text string")
+    folds = docs.selectExpr("record_id", "relevant", "cast(record_id % 2 as int) AS fold")
+    root = f"{output_root(spark)}/screenspark/cross_validation"
+    before = set(os.listdir(root)) if os.path.exists(root) else set()
+    assert tu.cv_scores(docs, folds, 2, [tu.TextSetting(1, 1.0, 50, 2)] * 3, [tu.NbSetting()]).count() == 120
+    run, = set(os.listdir(root)) - before
+    assert spark.read.parquet(f"{root}/{run}/rows").count() == 40
