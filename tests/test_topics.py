@@ -62,6 +62,20 @@ def test_other_topics_never_change_a_topics_own_classifier(spark):
     assert both == {r.record_id: round(r.margin, 9) for r in shared.collect()}
 
 
+def test_topics_dealt_over_several_parts_score_the_same(spark, monkeypatch):
+    # made-up records; those of topic 2 share no term often enough
+    rows = [(i, 1, i % 3 == 0, f"{'apple' if i % 3 == 0 else 'stone'} w{i % 4} w{i % 5}") for i in range(30)]
+    rows += [(100 + i, 2, i == 0, f"pear{i}") for i in range(3)]
+    corpus = spark.createDataFrame(rows, "record_id long, topic_id long, relevant boolean, text string")
+    folds = corpus.selectExpr("record_id", "topic_id", "relevant", "cast(record_id % 2 as int) AS fold")
+
+    def scores():
+        return {r.record_id: round(r.margin, 9) for r in plan.own_topic_scores(tu.term_counts(corpus, 2), folds, 2).collect()}
+    whole = scores()
+    monkeypatch.setattr(plan, "PART_RECORDS", 7)
+    assert scores() == whole and len(whole) == 33 and len(set(whole.values())) > 5
+
+
 def test_every_topic_has_a_row(spark, sf01):
     got = plan.question_classifiers(spark, sf01).toPandas()
     docs = jobs.prepared_labelled(spark, sf01)
