@@ -125,3 +125,16 @@ def test_tfidf_within_rows_equals_tfidf(spark):
     got = {(r.record_id, r.term, r.idx): r.value for r in fe.entries(vectors, vocab).collect()}
     assert vectors.count() == 5 and set(got) == set(want)
     assert all(abs(got[key] - want[key]) < 1e-12 for key in want)
+
+
+def test_terms_summed_within_batches_equal_sums_of_counts(spark):
+    # made-up texts in two folds, one without words
+    docs = spark.createDataFrame([(1, "aa bb aa", 0), (2, "bb aa bb aa", 1), (3, None, 1), (4, "aa bb", 1)],
+                                 "record_id long, text string, fold int").repartition(2)
+    want = {r.term: (r.df, r.cf) for r in fe.ngram_counts(docs, n_max=3).groupBy("term").agg(
+        F.count("*").alias("df"), F.sum("count").alias("cf")).collect()}
+    assert {r.term: (r.df, r.cf) for r in fe.term_totals(docs, 3).collect()} == want
+    folds = {r.term: [tuple(x) for x in r.own] for r in fe.term_totals(docs, 3, fold="fold", k=2).collect()}
+    assert folds["aa"] == [(1, 2), (2, 3)] and folds["bb aa bb"] == [(0, 0), (1, 1)] and set(folds) == set(want)
+    # what Python returns has a row per batch and term
+    assert "Generate" not in fe.term_totals(docs)._jdf.queryExecution().executedPlan().toString()

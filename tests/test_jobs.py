@@ -170,3 +170,31 @@ def test_cross_validation_stores_a_row_per_record(spark):
     assert tu.cv_scores(docs, folds, 2, [tu.TextSetting(1, 1.0, 50, 2)] * 3, [tu.NbSetting()]).count() == 120
     run, = set(os.listdir(root)) - before
     assert spark.read.parquet(f"{root}/{run}/rows").count() == 40
+
+
+def made_up_docs(spark):
+    rows = [(i, i % 3 == 0, f"w{i % 5} w{i % 4} trial of w{i % 7}" + " study" * (i % 6 == 0)) for i in range(60)]
+    return spark.createDataFrame(rows, "record_id long, relevant boolean, text string")
+
+
+def test_decisions_counted_in_tasks_give_the_metrics_of_all_scores(spark):
+    docs = made_up_docs(spark)
+    folds = docs.selectExpr("record_id", "relevant", "cast(record_id % 2 as int) AS fold")
+    asked = docs, folds, 2, [tu.TextSetting(1, 1.0, 6, 1), tu.TextSetting(2, 0.9, 12, 2)], [tu.NbSetting(), tu.NbSetting(1.0, True)]
+    want = tu.fold_metrics(tu.cv_scores(*asked)).toPandas()
+    assert_same(tu.cv_metrics(*asked), want, tol=1e-12)
+
+
+def test_variants_fitted_together_equal_experiments_run_alone(spark, tmp_path):
+    docs = made_up_docs(spark)
+    split = docs.select("record_id", F.when(F.col("record_id") % 5 == 1, "val").when(
+        F.col("record_id") % 5 == 2, "test").otherwise("train").alias("split"))
+    texts = [tu.TextSetting(1, 0.9, 8, 1), tu.TextSetting(2, 0.9, 12, 2)]
+    scored = plan.validate_together(docs, split, str(tmp_path / "all"), texts, [tu.NbSetting(), tu.CosineSetting()])
+    found = {(r.tcfg, r.mcfg, r.mode): r for r in plan.report_together(scored, ["tcfg", "mcfg"]).collect()}
+    assert len(found) == 8
+    for t, text in enumerate(texts):
+        for m, kind in enumerate(("cnb", "cosine")):
+            for r in plan.run_experiment(docs, split, str(tmp_path / f"{kind}{t}"), kind, text).collect():
+                for c in (*plan.METRIC_COLUMNS, "roc_auc", "wss"):
+                    assert abs(r[c] - found[t, m, r["mode"]][c]) < 1e-9, (t, kind, c)
