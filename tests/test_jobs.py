@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from screenspark.operators import sampling as sa
 from screenspark.operators import splits as sp
 from screenspark.operators import tuning as tu
 from screenspark.plans import jobs as plan
@@ -198,3 +199,19 @@ def test_variants_fitted_together_equal_experiments_run_alone(spark, tmp_path):
             for r in plan.run_experiment(docs, split, str(tmp_path / f"{kind}{t}"), kind, text).collect():
                 for c in (*plan.METRIC_COLUMNS, "roc_auc", "wss"):
                     assert abs(r[c] - found[t, m, r["mode"]][c]) < 1e-9, (t, kind, c)
+
+
+def test_smote_rows_join_the_class_sums_of_their_fold(spark, tmp_path):
+    docs = made_up_docs(spark)
+    folds = docs.selectExpr("record_id", "relevant", "cast(record_id % 2 as int) AS fold")
+    terms, rows, kept, sums = tu.fitted_folds(docs, folds, 2, [tu.TextSetting(1, 1.0, 12, 1)])
+    got = plan.balanced_sums(rows, kept.value, sums.value, str(tmp_path / "made"))
+    for f, fold in kept.value.items():
+        train = rows.where(F.col("fold") != f)
+        each = tu.fold_vectors(train, fold).select("record_id", F.explode(F.arrays_zip("idx", "val")).alias("e"))
+        feats = each.select("record_id", "e.idx", F.col("e.val").alias("value"), F.col("e.idx").cast("string").alias("term"))
+        made = {int(r.term): r.v for r in sa.smote(feats, train.select("record_id", "relevant")).groupBy("term").agg(
+            F.sum("value").alias("v")).collect()}
+        more = [made.get(i, 0.0) for i in range(len(terms)) if fold.held[0][i]]
+        assert sum(more) > 0 and abs(got[f, 0][1] - sums.value[f, 0][1] - more).max() < 1e-9
+        assert (got[f, 0][0] == sums.value[f, 0][0]).all()
