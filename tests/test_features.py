@@ -138,3 +138,16 @@ def test_terms_summed_within_batches_equal_sums_of_counts(spark):
     assert folds["aa"] == [(1, 2), (2, 3)] and folds["bb aa bb"] == [(0, 0), (1, 1)] and set(folds) == set(want)
     # what Python returns has a row per batch and term
     assert "Generate" not in fe.term_totals(docs)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_vectors_of_fit_records_equal_their_features(spark):
+    # made-up records: one not screened, one without text
+    rows = [(1, True, "red stone", "red knife"), (2, False, "stone", None), (3, None, "red red", "stone"), (4, False, None, None)]
+    records = spark.createDataFrame(rows, "record_id long, relevant boolean, title string, abstract string")
+    setting = {"min_df": 1, "max_df": 1.0, "max_features": 4}
+    vocab, counts = plan.fitted_vocabulary(records, **setting)
+    want = {(r.record_id, r.idx): r.value for r in fe.tfidf(counts, vocab).collect()}
+    vectors = {r.record_id: r for r in plan.fitted_vectors(records, **setting)[1].collect()}
+    assert {i: r.relevant for i, r in vectors.items()} == {1: True, 2: False, 4: False}
+    got = {(i, at): value for i, r in vectors.items() for at, value in zip(r.idx, r.val)}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in want)

@@ -2,6 +2,7 @@ import math
 import os
 
 import numpy as np
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from screenspark.operators import models as mo
@@ -137,3 +138,22 @@ def test_score_corpus_covers_every_model_and_record(spark, sf001):
     n_mod = duck(sf001, "SELECT count(*) AS n FROM models").n[0]
     assert got.count() == n_rec * n_mod
     assert got.filter(F.col("score").isNull()).count() == 0
+
+
+def test_stored_vectors_are_sparse_vectors(spark):
+    rows = spark.createDataFrame([(1.0, [0, 3], [0.5, 2.0]), (0.0, [], [])], "label double, idx array<int>, val array<double>")
+    got = {r.label: r.features for r in mo.stored_vectors(rows, 5, "label").collect()}
+    assert got == {1.0: Vectors.sparse(5, [0, 3], [0.5, 2.0]), 0.0: Vectors.sparse(5, [], [])}
+
+
+def test_centroid_leaves_features_where_they_are(spark):
+    feats = spark.range(9).selectExpr("id AS record_id", "'a' AS feature", "1.0D AS value")
+    labels = spark.range(9).selectExpr("id AS record_id", "id % 2 = 0 AS relevant")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = mo.centroid(feats, labels)
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in found.collect()] == [("a", 1.0)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
