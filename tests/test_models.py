@@ -157,3 +157,14 @@ def test_centroid_leaves_features_where_they_are(spark):
         assert [tuple(r) for r in found.collect()] == [("a", 1.0)]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_text_scores_of_stored_models(spark):
+    # made-up records and models; a term without an idf counts for nothing
+    docs = spark.createDataFrame([(1, "Red stone red"), (2, "blue"), (3, None)], "record_id long, text string")
+    terms = spark.createDataFrame([(7, "red", 2.0, 0.5), (7, "red stone", 1.0, -1.0), (7, "blue", None, 9.0), (8, "blue", 3.0, 0.25)],
+                                  "model_id long, feature string, idf double, coefficient double")
+    got = {(r.model_id, r.record_id): (r.dot, r.x2) for r in mo.stored_text_scores(docs, terms).collect()}
+    red = 2 * (1 + math.log(2))
+    assert got.keys() == {(7, 1), (8, 2)} and got[8, 2] == (0.25, 1)
+    assert abs(got[7, 1][0] - (red * 0.5 - 1) / math.hypot(red, 1)) < 1e-12
